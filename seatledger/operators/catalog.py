@@ -82,17 +82,18 @@ def register_users(register_requests: DataFrame, app_user: DataFrame) -> DataFra
 
 
 def _schedule_step(key: Tuple[Any, ...], batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Fold one hall's remaining requests: overlap with an accepted one, else created."""
-    accepted: list[tuple[int, int]] = []
+    """Fold halls' remaining requests: overlap with an accepted one in the hall, else created."""
+    accepted: dict[int, list[tuple[int, int]]] = {}
     for batch in batches:
         starts = micros(batch["starts_at"])
         ends = micros(batch["ends_at"])
         outcomes = []
-        for s, e in zip(starts, ends):
-            if any(s < ae and as_ < e for as_, ae in accepted):
+        for hall, s, e in zip(batch["hall_id"], starts, ends):
+            mine = accepted.setdefault(int(hall), [])
+            if any(s < ae and as_ < e for as_, ae in mine):
                 outcomes.append("overlap")
             else:
-                accepted.append((s, e))
+                mine.append((s, e))
                 outcomes.append("created")
         yield pd.DataFrame({"seq": batch["seq"].to_numpy(), "outcome": outcomes})
 

@@ -5,10 +5,10 @@ which earlier requests with the same conflict key (a showtime, a hall, a
 booking) succeeded, and a rejected request must not block a later one. Such a
 rule is a fold over the key's requests in arrival order ``(ts, seq)``.
 
-The rows are hash-partitioned by key and sorted within partitions by
-``(key, ts, seq)``; the grouped map then receives each key's rows as a stream
-of Arrow batches already in that order, so memory is bounded by the fold's
-own state, not by the size of the key's group. Each batch is checked to be in
+The rows are hash-bucketed by key and sorted within partitions by
+``(bucket, ts, seq)``; the grouped map then receives each bucket's rows as a
+stream of Arrow batches already in that order, so memory is bounded by the
+fold's own state, not by the size of any key's group. Each batch is checked to be in
 order, and the job fails rather than fold out of order.
 
 Callers first settle every request that can be judged without the fold (for
@@ -20,6 +20,7 @@ from typing import Any, Callable, Iterator, Tuple
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 Step = Callable[[Tuple[Any, ...], Iterator[pd.DataFrame]], Iterator[pd.DataFrame]]
 
@@ -52,19 +53,26 @@ def _in_order(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         yield batch
 
 
-def ordered_fold(frame: DataFrame, keys: list[str], step: Step, schema: str) -> DataFrame:
-    """Run ``step(key, batches)`` over each key's rows in (ts, seq) order.
+def ordered_fold(frame: DataFrame, keys: list[str], step: Step, schema: str, buckets: int | None = None) -> DataFrame:
+    """Run ``step`` over rows in (ts, seq) order, with all rows of one key together.
 
-    ``frame`` must have ``ts`` and ``seq`` columns; ``step`` yields pandas
-    frames matching ``schema``.
+    Rows are grouped into ``buckets`` hash buckets of ``keys`` (default: the
+    session's shuffle partition count), so a bucket holds many keys and the
+    per-group cost of the grouped map is paid a few times per partition rather
+    than once per key. ``step(bucket, batches)`` must keep its state per key
+    (the key columns are in every row) and sees each key's rows in order.
     """
+    if buckets is None:
+        buckets = int(frame.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
 
     def run(key: Tuple[Any, ...], batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         yield from step(key, _in_order(batches))
 
+    bucket = F.pmod(F.xxhash64(*keys), F.lit(max(1, buckets)))
     return (
-        frame.repartition(*keys)
-        .sortWithinPartitions(*keys, "ts", "seq")
-        .groupBy(*keys)
+        frame.withColumn("_bucket", bucket)
+        .repartition("_bucket")
+        .sortWithinPartitions("_bucket", "ts", "seq")
+        .groupBy("_bucket")
         .applyInPandas(run, schema)
     )

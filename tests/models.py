@@ -139,3 +139,128 @@ def schedule_showtimes(con):
             intervals.setdefault(h, []).append((s, e))
             out[r["seq"]] = ("created", seats.get(h, 0))
     return out
+
+
+def _all_requests(con, actions):
+    names = ", ".join(f"'{a}'" for a in actions)
+    rows = con.execute(
+        f"""
+        WITH ok AS ({CLEAN_REQUEST_LOG_SQL})
+        SELECT r.* FROM (SELECT DISTINCT ON (seq) * FROM api_request) r
+        JOIN ok ON ok.seq = r.seq AND ok.valid
+        WHERE r.action IN ({names}) ORDER BY r.ts, r.seq
+        """
+    ).fetchall()
+    cols = [d[0] for d in con.description]
+    return [dict(zip(cols, r)) for r in rows]
+
+
+TICK = dt.timedelta(seconds=5)
+TTL = dt.timedelta(seconds=120)
+EPOCH = dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc)
+
+
+def waiting_rooms(con):
+    """Admissions as {(showtime, user, admitted_at): (expires_at, source)} and gate {seq: outcome}."""
+    users = {r[0]: r[1] for r in con.execute("SELECT id, role FROM app_user").fetchall()}
+    shows = {r[0] for r in con.execute("SELECT id FROM showtime").fetchall()}
+    queues, tokens, admitted, gate = {}, {}, {}, {}
+    events = _all_requests(con, ["join", "leave", "admit", "hold"])
+
+    def pop(show, n, at, source):
+        q = queues.get(show, {})
+        order = sorted(q.items(), key=lambda kv: (kv[1], str(kv[0])))[:n]
+        for user, _ in order:
+            del q[user]
+            tokens[(show, user)] = at + TTL
+            admitted[(show, user, at)] = (at + TTL, source)
+
+    def ticks_before(limit):
+        # Fire every tick strictly before ``limit`` (all remaining when None), in time order.
+        while True:
+            pending = [s for s, q in queues.items() if q]
+            if not pending:
+                return
+            first_join = {s: min(q.values()) for s, q in queues.items() if q}
+            nxt = None
+            for s in pending:
+                t = next_tick[s]
+                if nxt is None or t < nxt:
+                    nxt = t
+            if limit is not None and nxt >= limit:
+                return
+            for s in pending:
+                if next_tick[s] == nxt:
+                    pop(s, 10, nxt, "tick")
+                    next_tick[s] = nxt + TICK
+
+    next_tick = {}
+    for e in events:
+        at, show, user = e["ts"], e["showtime_id"], e["user_id"]
+        ticks_before(at)
+        if e["action"] == "hold":
+            q = queues.get(show, {})
+            tok = tokens.get((show, user))
+            gate[e["seq"]] = "not_admitted" if q and not (tok is not None and at < tok) else "pass"
+            continue
+        if user is None or user not in users:
+            continue
+        q = queues.setdefault(show, {})
+        was_empty = not q
+        if e["action"] == "join":
+            if show not in shows:
+                continue
+            q[user] = at
+        elif e["action"] == "leave":
+            q.pop(user, None)
+        elif e["action"] == "admit":
+            if show not in shows or users[user] not in ("admin", "theater_manager"):
+                continue
+            n = e["batch_size"] if e["batch_size"] else 10
+            pop(show, max(n, 0), at, "manual")
+        if q and (was_empty or show not in next_tick or next_tick[show] is None):
+            secs = (at - EPOCH) / TICK
+            k = int(secs) if secs == int(secs) else int(secs) + 1
+            if was_empty:
+                next_tick[show] = EPOCH + k * TICK
+        if not q:
+            next_tick[show] = None
+    ticks_before(None)
+    return admitted, gate
+
+
+def seat_holds(con, gate):
+    """{seq: (outcome, held_at, ended_at)} for hold and release requests."""
+    roles = {r[0]: r[1] for r in con.execute("SELECT id, role FROM app_user").fetchall()}
+    seats = {}
+    for st, seat, status in con.execute("SELECT showtime_id, seat_id, status FROM showtime_seat").fetchall():
+        seats[(st, seat)] = seats.get((st, seat), False) or status == "booked"
+    live, out = {}, {}
+    for e in _all_requests(con, ["hold", "release"]):
+        at, key, user = e["ts"], (e["showtime_id"], e["seat_id"]), e["user_id"]
+        hold = live.get(key)
+        alive = hold is not None and hold[1] <= at < hold[2]
+        if user is None or user not in roles:
+            out[e["seq"]] = ["unknown_user", None, None]
+        elif e["action"] == "hold":
+            if gate.get(e["seq"], "pass") == "not_admitted":
+                out[e["seq"]] = ["not_admitted", None, None]
+            elif key not in seats:
+                out[e["seq"]] = ["seat_not_found", None, None]
+            elif seats[key]:
+                out[e["seq"]] = ["already_booked", None, None]
+            elif alive:
+                out[e["seq"]] = ["already_held", None, None]
+            else:
+                live[key] = [user, at, at + dt.timedelta(seconds=600), e["seq"]]
+                out[e["seq"]] = ["granted", at, at + dt.timedelta(seconds=600)]
+        else:
+            if not alive:
+                out[e["seq"]] = ["noop", None, None]
+            elif user != hold[0] and roles[user] not in ("admin", "theater_manager"):
+                out[e["seq"]] = ["forbidden", None, None]
+            else:
+                out[e["seq"]] = ["released", None, None]
+                out[hold[3]][2] = at
+                del live[key]
+    return {k: tuple(v) for k, v in out.items()}
