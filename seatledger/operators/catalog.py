@@ -160,3 +160,91 @@ def schedule_showtimes(
         "ends_at",
         "ts",
     )
+
+
+def _longer(col: str, limit: int):
+    return F.char_length(F.col(col)) > limit
+
+
+def append_catalog_rows(requests: DataFrame, app_user: DataFrame, cinema: DataFrame, hall: DataFrame,
+                        cinema_base: int) -> DataFrame:
+    """Outcome of every create_cinema, create_hall and create_movie request, in order.
+
+    forbidden (caller not staff); invalid (a required value missing, text over
+    its limit, capacity or duration not positive, or a hall's cinema unknown);
+    duplicate (a hall whose (cinema_id, name) an existing or earlier created
+    hall has); else created. Cinemas created in the batch get the id
+    ``cinema_base + 1 + seq`` and are known to later hall requests. The first
+    valid hall per (cinema_id, name) is created, so the order rule is a
+    per-name minimum rather than a fold.
+    Columns: seq, action, outcome, plus ts and the request's fields for new rows.
+    """
+    staff = staff_callers(app_user).withColumn("_staff", F.lit(True))
+    r = requests.select(
+        "seq", "ts", "action", "user_id", "cinema_id",
+        F.col("fields.name").alias("name"), F.col("fields.city").alias("city"),
+        F.col("fields.address").alias("address"), F.col("fields.capacity").alias("capacity"),
+        F.col("fields.title").alias("title"), F.col("fields.duration_minutes").alias("duration_minutes"),
+        F.col("fields.genre").alias("genre"), F.col("fields.release_year").alias("release_year"),
+    ).join(staff, "user_id", "left")
+    action = F.col("action")
+    invalid_cinema = (
+        F.col("name").isNull() | F.col("city").isNull() | _longer("name", 255)
+        | _longer("city", 100) | _longer("address", 500)
+    )
+    invalid_hall_values = (
+        F.col("cinema_id").isNull() | F.col("name").isNull() | F.col("capacity").isNull()
+        | _longer("name", 100) | (F.col("capacity") <= 0)
+    )
+    invalid_movie = (
+        F.col("title").isNull() | F.col("duration_minutes").isNull() | _longer("title", 255)
+        | _longer("genre", 100) | (F.col("duration_minutes") <= 0)
+    )
+    pre = (
+        F.when(F.col("_staff").isNull(), F.lit("forbidden"))
+        .when((action == "create_cinema") & invalid_cinema, F.lit("invalid"))
+        .when((action == "create_hall") & invalid_hall_values, F.lit("invalid"))
+        .when((action == "create_movie") & invalid_movie, F.lit("invalid"))
+    )
+    r = r.withColumn("_pre", pre)
+    new_cinemas = r.where((action == "create_cinema") & F.col("_pre").isNull()).select(
+        (F.lit(cinema_base) + 1 + F.col("seq")).alias("_cid"), F.struct("ts", "seq").alias("_made")
+    )
+    old_cinemas = cinema.select(F.col("id").alias("_cid")).distinct().withColumn("_made", F.lit(None))
+    known = old_cinemas.unionByName(new_cinemas)
+    halls = r.where((action == "create_hall") & F.col("_pre").isNull())
+    known_hall = (
+        halls.select("seq", "ts", "cinema_id")
+        .join(known, F.col("cinema_id") == F.col("_cid"))
+        .where(F.col("_made").isNull() | (F.col("_made") < F.struct("ts", "seq")))
+        .select("seq")
+        .distinct()
+        .withColumn("_known", F.lit(True))
+    )
+    existing_names = hall.select(
+        F.col("cinema_id").alias("_hc"), F.col("name").alias("_hn")
+    ).distinct().withColumn("_exists", F.lit(True))
+    valid_halls = (
+        halls.join(known_hall, "seq")
+        .join(existing_names, (F.col("cinema_id") == F.col("_hc")) & (F.col("name") == F.col("_hn")), "left")
+    )
+    first = (
+        valid_halls.where(F.col("_exists").isNull())
+        .groupBy("cinema_id", "name")
+        .agg(F.min(F.struct("ts", "seq")).alias("_first"))
+    )
+    hall_outcome = valid_halls.join(first, ["cinema_id", "name"], "left").select(
+        "seq",
+        F.when(F.col("_exists"), F.lit("duplicate"))
+        .when(F.struct("ts", "seq") > F.col("_first"), F.lit("duplicate"))
+        .otherwise(F.lit("created"))
+        .alias("_hall"),
+    )
+    out = r.join(known_hall, "seq", "left").join(hall_outcome, "seq", "left")
+    outcome = F.coalesce(
+        F.col("_pre"),
+        F.when((action == "create_hall") & F.col("_known").isNull(), F.lit("invalid")),
+        F.when(action == "create_hall", F.col("_hall")),
+        F.lit("created"),
+    )
+    return out.withColumn("outcome", outcome).drop("_pre", "_staff", "_known", "_hall")

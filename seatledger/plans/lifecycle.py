@@ -224,3 +224,44 @@ def publish_schedule_showtimes(spark: SparkSession, root: str, out_root: str, ve
             "showtime_seat": t["showtime_seat"].unionByName(inventory),
         },
     )
+
+
+def append_catalog_rows(spark: SparkSession, root: str) -> DataFrame:
+    """Outcome of every create_cinema, create_hall and create_movie request in order."""
+    t = snapshot(spark, root)
+    out = catalog.append_catalog_rows(
+        well_formed(t["api_request"], "create_cinema", "create_hall", "create_movie"),
+        t["app_user"], t["cinema"], t["hall"], bookings.max_id(t["cinema"]),
+    )
+    return out.select("seq", "action", "outcome")
+
+
+def publish_append_catalog_rows(spark: SparkSession, root: str, out_root: str, version: str) -> str:
+    """Append the created cinemas, halls and movies with new ids, published together."""
+    t = snapshot(spark, root)
+    bases = {name: bookings.max_id(t[name]) for name in ("cinema", "hall", "movie")}
+    out = catalog.append_catalog_rows(
+        well_formed(t["api_request"], "create_cinema", "create_hall", "create_movie"),
+        t["app_user"], t["cinema"], t["hall"], bases["cinema"],
+    ).where(F.col("outcome") == "created")
+
+    def new_id(name):
+        return (F.lit(bases[name]) + 1 + F.col("seq")).alias("id")
+
+    cinemas = out.where(F.col("action") == "create_cinema").select(
+        new_id("cinema"), "name", "city", "address", F.col("ts").alias("created_at")
+    )
+    halls = out.where(F.col("action") == "create_hall").select(new_id("hall"), "cinema_id", "name", "capacity")
+    movies = out.where(F.col("action") == "create_movie").select(
+        new_id("movie"), "title", "duration_minutes", "genre", "release_year"
+    )
+    return publish(
+        spark,
+        out_root,
+        version,
+        {
+            "cinema": t["cinema"].unionByName(cinemas),
+            "hall": t["hall"].unionByName(halls),
+            "movie": t["movie"].unionByName(movies),
+        },
+    )

@@ -264,3 +264,37 @@ def seat_holds(con, gate):
                 out[hold[3]][2] = at
                 del live[key]
     return {k: tuple(v) for k, v in out.items()}
+
+
+def append_catalog_rows(con):
+    staff = {r[0] for r in con.execute("SELECT id FROM app_user WHERE role IN ('admin', 'theater_manager')").fetchall()}
+    cinemas = {r[0] for r in con.execute("SELECT id FROM cinema").fetchall()}
+    base = con.execute("SELECT coalesce(max(id), 0) FROM cinema").fetchall()[0][0]
+    names = {(c, n) for c, n in con.execute("SELECT cinema_id, name FROM hall").fetchall()}
+    out = {}
+    too_long = lambda v, n: v is not None and len(v) > n
+    for r in _all_requests(con, ["create_cinema", "create_hall", "create_movie"]):
+        f, a = r["fields"], r["action"]
+        if r["user_id"] not in staff:
+            o = "forbidden"
+        elif a == "create_cinema":
+            bad = f["name"] is None or f["city"] is None or too_long(f["name"], 255) or too_long(f["city"], 100) or too_long(f["address"], 500)
+            o = "invalid" if bad else "created"
+            if o == "created":
+                cinemas.add(base + 1 + r["seq"])
+        elif a == "create_hall":
+            bad = (r["cinema_id"] is None or f["name"] is None or f["capacity"] is None
+                   or too_long(f["name"], 100) or f["capacity"] <= 0 or r["cinema_id"] not in cinemas)
+            if bad:
+                o = "invalid"
+            elif (r["cinema_id"], f["name"]) in names:
+                o = "duplicate"
+            else:
+                o = "created"
+                names.add((r["cinema_id"], f["name"]))
+        else:
+            bad = (f["title"] is None or f["duration_minutes"] is None or too_long(f["title"], 255)
+                   or too_long(f["genre"], 100) or f["duration_minutes"] <= 0)
+            o = "invalid" if bad else "created"
+        out[r["seq"]] = (a, o)
+    return out

@@ -119,3 +119,33 @@ def test_fold_refuses_unsorted_input_is_never_needed(spark):
             yield pd.DataFrame({"seq": b["seq"].to_numpy()})
 
     assert ordered_fold(df, ["k"], step, "seq long").count() == 5000
+
+
+def test_catalog_rows_duplicates_and_new_cinemas(spark):
+    users = spark.createDataFrame(
+        [(1, "a", "a@x", "h", "admin", T0), (2, "c", "c@x", "h", "customer", T0)], SCHEMAS["app_user"]
+    )
+    cinema = spark.createDataFrame([(10, "Old", "City", None, T0)], SCHEMAS["cinema"])
+    hall = spark.createDataFrame([(5, 10, "Hall 1", 50)], SCHEMAS["hall"])
+
+    def req(seq, user, action, cinema_id=None, **fields):
+        f = {k: None for k in ("name", "email", "password_hash", "role", "city", "address", "capacity",
+                               "title", "duration_minutes", "genre", "release_year")}
+        f.update(fields)
+        return (seq, at(seq), user, action, None, None, None, None, None, None, None, None,
+                cinema_id, None, None, None, None, tuple(f.values()))
+
+    reqs = spark.createDataFrame([
+        req(1, 1, "create_hall", 10, name="Hall 1", capacity=40),   # name taken in its cinema
+        req(2, 1, "create_hall", 10, name="Hall 2", capacity=40),
+        req(3, 1, "create_hall", 10, name="Hall 2", capacity=60),   # taken by the request before
+        req(4, 1, "create_cinema", name="New", city="Town"),         # gets id 10 + 1 + 4 = 15
+        req(5, 1, "create_hall", 15, name="Main", capacity=90),      # its cinema was created above
+        req(6, 1, "create_hall", 16, name="Main", capacity=90),      # no such cinema
+        req(7, 2, "create_movie", title="T", duration_minutes=90),   # customer
+        req(8, 1, "create_movie", title="T", duration_minutes=0),
+        req(9, 1, "create_hall", 10, name="Hall 3", capacity=0),
+    ], SCHEMAS["api_request"])
+    got = {r.seq: r.outcome for r in catalog.append_catalog_rows(reqs, users, cinema, hall, 10).collect()}
+    assert got == {1: "duplicate", 2: "created", 3: "duplicate", 4: "created", 5: "created",
+                   6: "invalid", 7: "forbidden", 8: "invalid", 9: "invalid"}

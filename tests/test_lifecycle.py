@@ -67,3 +67,9 @@ def test_sweep_is_idempotent(spark, sf01, tmp_path):
         read_published(spark, out, "booking"), read_published(spark, out, "showtime_seat"), DEFAULT_AS_OF
     )
     assert again.count() == 0
+
+
+def test_append_catalog_rows(spark, case):
+    root, con = case
+    got = {r.seq: (r.action, r.outcome) for r in lifecycle.append_catalog_rows(spark, root).collect()}
+    assert got == models.append_catalog_rows(con)
