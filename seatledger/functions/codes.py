@@ -10,6 +10,8 @@ number until every code is unique among old and new tickets.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from seatledger.session import checkpoint_dir, require_checkpoint_dir
+
 CODE_PREFIX = "TKT-"
 CODE_HEX_DIGITS = 12
 
@@ -27,8 +29,13 @@ def ticket_codes(claims: DataFrame, existing_codes: DataFrame, secret: str) -> D
     """
     old = existing_codes.select(F.col("qr_code").alias("_old")).where(F.col("_old").isNotNull()).distinct()
     state = claims.select("booking_seat_id").distinct().withColumn("attempt", F.lit(0))
+    durable = checkpoint_dir(claims.sparkSession) is not None
+    if durable:
+        require_checkpoint_dir(claims.sparkSession)
     while True:
-        coded = state.withColumn("qr_code", code_for(secret, F.col("booking_seat_id"), F.col("attempt"))).cache()
+        coded = state.withColumn("qr_code", code_for(secret, F.col("booking_seat_id"), F.col("attempt")))
+        # Each round reads the previous one; checkpointing cuts the growing lineage.
+        coded = coded.checkpoint() if durable else coded.cache()
         keepers = coded.groupBy("qr_code").agg(F.min("booking_seat_id").alias("_keep"))
         clash_new = coded.join(keepers, "qr_code").where(F.col("booking_seat_id") != F.col("_keep"))
         clash_old = coded.join(old, F.col("qr_code") == F.col("_old"), "left_semi")
@@ -42,5 +49,4 @@ def ticket_codes(claims: DataFrame, existing_codes: DataFrame, secret: str) -> D
                 "booking_seat_id",
                 (F.col("attempt") + F.coalesce(F.col("_bump"), F.lit(0))).alias("attempt"),
             )
-            .cache()
         )

@@ -17,7 +17,7 @@ from seatledger.operators.reports import DEFAULT_AS_OF
 from seatledger.plans.common import snapshot
 from seatledger.plans.lookups import current_seat_prices
 from seatledger.operators.seats import generate_seat_inventory
-from seatledger.session import checkpoint_dir
+from seatledger.session import checkpoint_dir, require_checkpoint_dir
 from seatledger.sources.publish import publish
 from seatledger.sources.requests import well_formed
 from seatledger.sources.tables import claims
@@ -88,12 +88,18 @@ def publish_sweep_expired_bookings(
     return publish(spark, out_root, version, {"booking": booking, "showtime_seat": seats})
 
 
+def _durable(spark: SparkSession) -> bool:
+    """True when the cluster names a checkpoint folder (and it is then in use)."""
+    if checkpoint_dir(spark) is None:
+        return False
+    require_checkpoint_dir(spark)
+    return True
+
+
 def apply_payments(spark: SparkSession, root: str) -> DataFrame:
     """Outcome of every pay request applied in order with idempotency keys."""
     t = snapshot(spark, root)
-    out = bookings.apply_payments(
-        well_formed(t["api_request"], "pay"), t["booking"], t["payment"], checkpoint_dir(spark) is not None
-    )
+    out = bookings.apply_payments(well_formed(t["api_request"], "pay"), t["booking"], t["payment"], _durable(spark))
     return out.select("seq", "booking_id", "outcome", "amount", "confirmed")
 
 
@@ -103,7 +109,7 @@ def publish_apply_payments(
     """Record payments, confirm paid bookings and issue tickets, published together."""
     t = snapshot(spark, root)
     out = bookings.apply_payments(
-        well_formed(t["api_request"], "pay"), t["booking"], t["payment"], checkpoint_dir(spark) is not None
+        well_formed(t["api_request"], "pay"), t["booking"], t["payment"], _durable(spark)
     ).cache()
     recorded = out.where(F.col("outcome").isin("failed", "succeeded"))
     new_payments = recorded.select(
