@@ -29,7 +29,7 @@ from seatledger.llm.words import text_slices
 
 MAGIC = b"TOKENS01"
 _HEAD = "<8sqqqq"
-_CACHED = 400_000
+_CACHED = 500_000
 _READ = 1 << 22
 
 
@@ -44,12 +44,16 @@ class WordEncoder(dict):
         self.tokenizer.no_padding()
         self.tokenizer.no_truncation()
         self.type = "<u2" if self.tokenizer.get_vocab_size() <= 1 << 16 else "<u4"
+        self.older: dict[bytes, bytes] = {}
 
     def encode(self, texts: list[bytes]) -> list[bytes]:
         split = [t.split() for t in texts]
         if len(self) > _CACHED:
+            self.older = dict(self)
             self.clear()
-        new = list({w for words in split for w in words if w not in self})
+        unseen = {w for words in split for w in words if w not in self}
+        self.update((w, self.older[w]) for w in unseen if w in self.older)
+        new = [w for w in unseen if w not in self]
         found = self.tokenizer.encode_batch_fast([w.decode() for w in new], add_special_tokens=False)
         self.update(zip(new, [np.array(e.ids, self.type).tobytes() for e in found]))
         return [b"".join(map(self.__getitem__, words)) for words in split]
