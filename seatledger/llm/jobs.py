@@ -4,10 +4,11 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from seatledger.llm import bpe, fingerprints, quality, token_files
+from seatledger.llm import bpe, fingerprints, mixing, quality, secret_scan, token_counts, token_files, warc
+from seatledger.llm.storage import shared_folder
 from seatledger.sources.tables import table_path
 
 
@@ -50,3 +51,49 @@ def token_shards(spark: SparkSession, root: str, tokenizer: str | None = None) -
     tokenizer = tokenizer or tokenizer_path("word_bpe_49k.json")
     docs = read(spark, root, "documents")
     return token_files.checksums(token_files.write_and_read(docs, tokenizer))
+
+
+def document_secrets(spark: SparkSession, root: str) -> DataFrame:
+    """Secrets in all documents: counts and a digest of the pattern matches, and all spans."""
+    docs = read(spark, root, "documents").select("doc_id", "text")
+    model = secret_scan.train(secret_scan.labelled_samples(docs))
+    found = secret_scan.scan(docs, model)
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter("secrets", lambda s: s["kind"] == secret_scan.KINDS.index(kind))).cast("long")
+
+    def listed(spans: Column) -> Column:
+        names = F.array(*map(F.lit, secret_scan.KINDS))
+        return F.array_join(
+            F.transform(spans, lambda s: F.concat_ws(":", F.get(names, s["kind"]), s["start"], s["end"])), ","
+        )
+
+    base = F.filter("secrets", lambda s: s["kind"] < secret_scan.KINDS.index("random"))
+    return found.select(
+        "doc_id",
+        *[count(kind).alias(f"n_{kind}") for kind in secret_scan.KINDS[:3]],
+        F.sha2(listed(base), 256).alias("base_sha256"),
+        listed(F.col("secrets")).alias("spans"),
+        count("random").alias("n_random"),
+    )
+
+
+def web_archive(spark: SparkSession, root: str) -> DataFrame:
+    """Archive all pages as WARC bundles and describe the records read back."""
+    return warc.write_and_read(read(spark, root, "pages")).select(
+        "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to"
+    )
+
+
+def source_mixture(spark: SparkSession, root: str) -> DataFrame:
+    """All documents, repeated or left out so that large sources weigh less, in random order."""
+    return mixing.mix(read(spark, root, "documents"))
+
+
+def token_totals(spark: SparkSession, root: str, ranks: str | None = None) -> DataFrame:
+    """Load a new token-count rollup with all documents and return its totals."""
+    ranks = ranks or tokenizer_path("byte_bpe_50k.tiktoken")
+    store = shared_folder(spark, "token-totals")
+    counts = token_counts.count_tokens(read(spark, root, "documents"), ranks)
+    token_counts.commit(store, "first-load", token_counts.changes(None, counts))
+    return token_counts.totals(spark, store)

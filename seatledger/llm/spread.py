@@ -33,31 +33,23 @@ def cut_points(df: DataFrame, key: Column, parts: int) -> list[int]:
     return sorted(set(found or []))
 
 
-def join_frequent(
-    left: DataFrame, right: DataFrame, key: str, weight: str, total: int, spread: Column
-) -> DataFrame:
-    """Left join where a few keys may hold most rows of ``left``.
+def join_frequent(left: DataFrame, right: DataFrame, key: str, weight: str, total: int, spread: Column) -> DataFrame:
+    """Left join on a text key of which a few values may hold most rows of ``left``.
 
     ``right`` has one row per key, and in ``weight`` the number of left rows with
-    it, out of ``total``. Keys with over a thousandth of the rows are at most a
+    it, out of ``total``. Keys with over a thousandth of the rows are fewer than a
     thousand, so they are broadcast; rows with them are then dealt out by
-    ``spread`` instead of by their key. Rows with a null key match nothing.
+    ``spread`` instead of by their key. No key may start with a NUL character.
     """
     columns = [c for c in right.columns if c != key]
     often = F.col(weight) * 1000 > F.lit(total)
-    top = right.where(often).select(
-        F.col(key).alias("_top"), F.struct(*columns).alias("_found")
-    )
-    rest = right.where(~often).select(
-        F.col(key).alias("_rest"), F.struct(*columns).alias("_other"), F.lit(0).cast("long").alias("_slot")
-    )
-    matched = left.join(F.broadcast(top), F.col(key) == F.col("_top"), "left")
-    dealt = matched.withColumn(
-        "_lone", F.when(F.col("_top").isNotNull() | F.col(key).isNull(), F.xxhash64(spread)).otherwise(0)
-    ).withColumn("_key", F.when(F.col("_top").isNull(), F.col(key)))
-    joined = dealt.join(
-        rest, (F.coalesce("_key", F.lit(None).cast(dict(right.dtypes)[key])).eqNullSafe(F.col("_rest")))
-        & (F.col("_lone") == F.col("_slot")), "left",
+    top = right.where(often).select(F.col(key).alias("_top"), F.struct(*columns).alias("_found"))
+    rest = right.where(~often).select(F.col(key).alias("_rest"), F.struct(*columns).alias("_other"))
+    apart = F.concat(F.lit("\0"), F.xxhash64(spread).cast("string"))
+    matched = left.join(F.broadcast(top), F.col(key) == F.col("_top"), "left").withColumn(
+        "_key", F.when(F.col("_top").isNull() & F.col(key).isNotNull(), F.col(key)).otherwise(apart)
     )
     value = F.coalesce("_found", "_other")
-    return joined.select(*[F.col(c) for c in left.columns], *[value[c].alias(c) for c in columns])
+    return matched.join(rest, F.col("_key") == F.col("_rest"), "left").select(
+        *left.columns, *[value[c].alias(c) for c in columns]
+    )

@@ -10,6 +10,8 @@ sequences; the id array. Shards hold ascending ranges of doc_id.
 
 from __future__ import annotations
 
+import json
+import re
 import struct
 import zlib
 from collections.abc import Iterable, Iterator
@@ -19,7 +21,7 @@ import pyarrow as pa
 from pyarrow import fs
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
+from tokenizers import Tokenizer, pre_tokenizers
 
 from seatledger.llm import elias_fano
 from seatledger.llm.bpe import read_definition
@@ -29,22 +31,60 @@ from seatledger.llm.words import text_slices
 
 MAGIC = b"TOKENS01"
 _HEAD = "<8sqqqq"
-_CACHED = 500_000
+_CACHED = 300_000
 _READ = 1 << 22
 
 
+#: Lower-case Latin letters, then sentence marks: the form of most words.
+_PLAIN = re.compile("([a-zß-öø-ÿ]+)([.,;:!?*#$%&|]*)")
+
+
 class WordEncoder(dict):
     """Packed ids per white-space separated word, each encoded once by the tokenizer.
 
-    For tokenizers that drop white space: a text's ids are those of its words.
+    For tokenizers that drop white space: a text's ids are those of its words. If
+    the tokenizer also lowers case and marks word ends, plain words are cut into
+    letters and sentence marks, as it does itself, and the letters of many words
+    are encoded in one call, where its general normalizing has nothing to do.
     """
 
     def __init__(self, definition: str):
-        self.tokenizer = Tokenizer.from_str(definition)
-        self.tokenizer.no_padding()
-        self.tokenizer.no_truncation()
+        self.tokenizer, self.letters = Tokenizer.from_str(definition), Tokenizer.from_str(definition)
+        for tokenizer in (self.tokenizer, self.letters):
+            tokenizer.no_padding()
+            tokenizer.no_truncation()
         self.type = "<u2" if self.tokenizer.get_vocab_size() <= 1 << 16 else "<u4"
         self.older: dict[bytes, bytes] = {}
+        described = json.loads(definition)
+        suffix = described["model"].get("end_of_word_suffix")
+        self.plain = bool(suffix) and '"Lowercase"' in json.dumps(described["normalizer"])
+        if self.plain:
+            self.letters.normalizer = None
+            self.letters.pre_tokenizer = pre_tokenizers.Sequence(
+                [pre_tokenizers.WhitespaceSplit(), pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)]
+            )
+            self.ends = np.zeros(self.tokenizer.get_vocab_size(), bool)
+            self.ends[[i for token, i in described["model"]["vocab"].items() if token.endswith(suffix)]] = True
+
+    def _whole(self, words: list[str]) -> list[bytes]:
+        found = self.tokenizer.encode_batch_fast(words, add_special_tokens=False)
+        return [np.array(e.ids, self.type).tobytes() for e in found]
+
+    def _letters(self, words: list[str]) -> list[bytes]:
+        ids = np.array(self.letters.encode_batch_fast([" ".join(words)], add_special_tokens=False)[0].ids, self.type)
+        cuts = [0, *((np.flatnonzero(self.ends[ids]) + 1) * ids.itemsize).tolist()]
+        packed = ids.tobytes()
+        return [packed[a:b] for a, b in zip(cuts, cuts[1:])]
+
+    def _learn(self, new: list[bytes]) -> None:
+        words = [w.decode() for w in new]
+        parts = [_PLAIN.fullmatch(w.lower()) if self.plain else None for w in words]
+        stems = list({p[1] for p in parts if p})
+        known = dict(zip(stems, self._letters(stems))) if stems else {}
+        others = list({p[2] for p in parts if p and p[2]} | {w for w, p in zip(words, parts) if not p})
+        rest = dict(zip(others, self._whole(others)))
+        rest[""] = b""
+        self.update((n, known[p[1]] + rest[p[2]] if p else rest[w]) for n, w, p in zip(new, words, parts))
 
     def encode(self, texts: list[bytes]) -> list[bytes]:
         split = [t.split() for t in texts]
@@ -53,9 +93,7 @@ class WordEncoder(dict):
             self.clear()
         unseen = {w for words in split for w in words if w not in self}
         self.update((w, self.older[w]) for w in unseen if w in self.older)
-        new = [w for w in unseen if w not in self]
-        found = self.tokenizer.encode_batch_fast([w.decode() for w in new], add_special_tokens=False)
-        self.update(zip(new, [np.array(e.ids, self.type).tobytes() for e in found]))
+        self._learn([w for w in unseen if w not in self])
         return [b"".join(map(self.__getitem__, words)) for words in split]
 
 
