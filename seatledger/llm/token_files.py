@@ -11,6 +11,7 @@ sequences; the id array. Shards hold ascending ranges of doc_id.
 from __future__ import annotations
 
 import json
+import os
 import re
 import struct
 import zlib
@@ -54,7 +55,7 @@ class WordEncoder(dict):
             tokenizer.no_padding()
             tokenizer.no_truncation()
         self.type = "<u2" if self.tokenizer.get_vocab_size() <= 1 << 16 else "<u4"
-        self.older: dict[bytes, bytes] = {}
+        self.stems: dict[str, bytes] = {}
         described = json.loads(definition)
         suffix = described["model"].get("end_of_word_suffix")
         self.plain = bool(suffix) and '"Lowercase"' in json.dumps(described["normalizer"])
@@ -77,10 +78,14 @@ class WordEncoder(dict):
         return [packed[a:b] for a, b in zip(cuts, cuts[1:])]
 
     def _learn(self, new: list[bytes]) -> None:
-        words = [w.decode() for w in new]
-        parts = [_PLAIN.fullmatch(w.lower()) if self.plain else None for w in words]
-        stems = list({p[1] for p in parts if p})
-        known = dict(zip(stems, self._letters(stems))) if stems else {}
+        joined = b" ".join(new).decode()
+        words, lowered = joined.split(" "), joined.lower().split(" ")
+        parts = list(map(_PLAIN.fullmatch, lowered)) if self.plain else [None] * len(words)
+        if len(self.stems) > _CACHED:
+            self.stems.clear()
+        known = self.stems
+        if stems := list({p[1] for p in parts if p} - known.keys()):
+            known.update(zip(stems, self._letters(stems)))
         others = list({p[2] for p in parts if p and p[2]} | {w for w, p in zip(words, parts) if not p})
         rest = dict(zip(others, self._whole(others)))
         rest[""] = b""
@@ -89,11 +94,9 @@ class WordEncoder(dict):
     def encode(self, texts: list[bytes]) -> list[bytes]:
         split = [t.split() for t in texts]
         if len(self) > _CACHED:
-            self.older = dict(self)
             self.clear()
-        unseen = {w for words in split for w in words if w not in self}
-        self.update((w, self.older[w]) for w in unseen if w in self.older)
-        self._learn([w for w in unseen if w not in self])
+        if new := list(set().union(*split) - self.keys()):
+            self._learn(new)
         return [b"".join(map(self.__getitem__, words)) for words in split]
 
 
@@ -101,8 +104,12 @@ _loaded: dict[str, WordEncoder] = {}
 
 
 def load(definition: str) -> WordEncoder:
-    """The encoder for a definition, built once in each process."""
+    """The encoder for a definition, built once in each process.
+
+    Spark has a task for every core, so the tokenizer starts no threads of its own.
+    """
     if definition not in _loaded:
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
         _loaded.clear()
         _loaded[definition] = WordEncoder(definition)
     return _loaded[definition]
