@@ -7,7 +7,18 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from seatledger.llm import bpe, fingerprints, mixing, quality, secret_scan, token_counts, token_files, warc
+from seatledger.llm import (
+    bpe,
+    fingerprints,
+    language_model,
+    mixing,
+    near_dedup,
+    quality,
+    secret_scan,
+    token_counts,
+    token_files,
+    warc,
+)
 from seatledger.llm.storage import shared_folder
 from seatledger.sources.tables import table_path
 
@@ -97,3 +108,15 @@ def token_totals(spark: SparkSession, root: str, ranks: str | None = None) -> Da
     counts = token_counts.count_tokens(read(spark, root, "documents"), ranks)
     token_counts.commit(store, "first-load", token_counts.changes(None, counts))
     return token_counts.totals(spark, store)
+
+
+def near_duplicates(spark: SparkSession, root: str) -> DataFrame:
+    """The near-duplicate class of every document."""
+    return near_dedup.classes(read(spark, root, "documents"))
+
+
+def language_model_scores(spark: SparkSession, root: str, ranks: str | None = None) -> DataFrame:
+    """Log probabilities of all documents; one in five, by a hash of the id, is held out of training."""
+    ranks = ranks or tokenizer_path("byte_bpe_50k.tiktoken")
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 1
+    return language_model.score(read(spark, root, "documents"), held_out, ranks)

@@ -61,17 +61,17 @@ def rates(docs: DataFrame, weights: dict[str, float] | None = None, power: float
     return weighed.select("_source", "_documents", F.when(F.col("chars") > 0, share).otherwise(1.0).alias("rate"))
 
 
-def mix(docs: DataFrame, weights: dict[str, float] | None = None, seed: int = 0) -> DataFrame:
+def mix(docs: DataFrame, weights: dict[str, float] | None = None, seed: int = 0, copy: str = "copy") -> DataFrame:
     """Repeat or leave out documents so that sources meet their weights, in random order.
 
-    Returns the columns of ``docs`` and ``copy``, from 1 on for each document. A
+    Returns the columns of ``docs`` and one named by ``copy``, from 1 on for each document. A
     null source counts as one named ``""``. Rows that repeat an id and text draw
     the same count. The result is dealt out to tasks by a hash and sorted by it,
     which shuffles it over the whole corpus.
     """
     sources = rates(docs, weights).withColumn("_sums", _poisson_sums(F.col("rate"))).drop("rate")
     sources = sources.persist()
-    named = docs.drop("copy").withColumn("_source", F.coalesce("source", F.lit("")))
+    named = docs.drop(copy).withColumn("_source", F.coalesce("source", F.lit("")))
     if sources.count() <= BROADCAST_ROWS:
         joined = named.join(F.broadcast(sources), "_source")
     else:
@@ -80,9 +80,9 @@ def mix(docs: DataFrame, weights: dict[str, float] | None = None, seed: int = 0)
     count = F.coalesce(F.size(F.filter("_sums", lambda total: total <= drawn)), F.lit(0))
     copies = F.when(F.col("_sums").isNotNull() & (count > 0), F.sequence(F.lit(1), count))
     return (
-        joined.withColumn("copy", F.explode(copies))
-        .withColumn("_order", F.xxhash64(F.lit(seed + 1), "doc_id", "text", "copy"))
+        joined.withColumn(copy, F.explode(copies))
+        .withColumn("_order", F.xxhash64(F.lit(seed + 1), "doc_id", "text", copy))
         .repartition(partitions(docs), "_order")
         .sortWithinPartitions("_order")
-        .select(*[c for c in docs.columns if c != "copy"], "copy")
+        .select(*[c for c in docs.columns if c != copy], copy)
     )
