@@ -23,11 +23,9 @@ def manager_scope(app_user: DataFrame, cinema_manager: DataFrame, cinema: DataFr
     """
     cinemas = cinema.select(F.col("id").alias("cinema_id")).distinct()
     admins = app_user.where(F.col("role") == "admin").select(
-        F.col("id").alias("viewer_id"), F.lit("admin").alias("role")
+        F.col("id").alias("viewer_id")
     )
-    admin_pairs = admins.join(
-        cinemas.withColumn("role", F.lit("admin")), "role"
-    ).select("viewer_id", "cinema_id")
+    admin_pairs = admins.crossJoin(cinemas)
     managers = app_user.where(F.col("role") == "theater_manager").select(
         F.col("id").alias("viewer_id")
     )

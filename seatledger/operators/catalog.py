@@ -7,6 +7,7 @@ accepted before it in the same hall, a fold over the hall's few remaining
 requests after the checks against the snapshot have settled the rest.
 """
 
+from bisect import bisect_left
 from typing import Any, Iterator, Tuple
 
 import pandas as pd
@@ -82,7 +83,11 @@ def register_users(register_requests: DataFrame, app_user: DataFrame) -> DataFra
 
 
 def _schedule_step(key: Tuple[Any, ...], batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Fold halls' remaining requests: overlap with an accepted one in the hall, else created."""
+    """Fold halls' remaining requests: overlap with an accepted one in the hall, else created.
+
+    Accepted intervals never overlap, so in order of start only the two around a
+    request can clash with it.
+    """
     accepted: dict[int, list[tuple[int, int]]] = {}
     for batch in batches:
         starts = micros(batch["starts_at"])
@@ -90,10 +95,11 @@ def _schedule_step(key: Tuple[Any, ...], batches: Iterator[pd.DataFrame]) -> Ite
         outcomes = []
         for hall, s, e in zip(batch["hall_id"], starts, ends):
             mine = accepted.setdefault(int(hall), [])
-            if any(s < ae and as_ < e for as_, ae in mine):
+            at = bisect_left(mine, (s, s))
+            if (at and mine[at - 1][1] > s) or (at < len(mine) and mine[at][0] < e):
                 outcomes.append("overlap")
             else:
-                mine.append((s, e))
+                mine.insert(at, (s, e))
                 outcomes.append("created")
         yield pd.DataFrame({"seq": batch["seq"].to_numpy(), "outcome": outcomes})
 

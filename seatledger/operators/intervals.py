@@ -1,28 +1,20 @@
 """Interval overlap joins on half-open ranges [starts_at, ends_at).
 
 Spark has no range-join strategy, and joining on the equality key alone would
-pair every showtime of a hall with every other. Short intervals are therefore
+pair every showtime of a hall with every other. Intervals are therefore
 expanded into the UTC days they cover and joined on (key, day); a pair is kept
 only in the day of the later start, which both intervals cover, so it appears
-once. Intervals longer than ``LONG`` are rare and are joined on the key alone,
-so no pair is lost and nothing is capped.
+once.
 """
 
-import datetime as dt
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-LONG = dt.timedelta(days=2)
-DAY_SECONDS = 86400
-
+DAY_MICROS = 86_400_000_000
 
-def _day(c: Column) -> Column:
-    return F.floor(c.cast("long") / DAY_SECONDS)
 
-
-def _is_long() -> Column:
-    return (F.col("ends_at").cast("long") - F.col("starts_at").cast("long")) > int(LONG.total_seconds())
+def _day(micros: Column) -> Column:
+    return F.floor(micros / DAY_MICROS)
 
 
 def _prefixed(frame: DataFrame, prefix: str, keep: list[str]) -> DataFrame:
@@ -40,28 +32,15 @@ def interval_pairs(left: DataFrame, right: DataFrame, keys: list[str]) -> DataFr
     intervals match nothing. Left columns come out prefixed ``a_``, right
     columns ``b_`` (the keys unprefixed).
     """
-    def valid(f: DataFrame) -> DataFrame:
-        return f.where(
-            F.col("starts_at").isNotNull() & (F.col("ends_at") > F.col("starts_at"))
-        ).withColumn("_long", _is_long())
-
-    lv, rv = valid(left), valid(right)
-    days = F.explode(
-        F.sequence(_day(F.col("starts_at")), F.floor((F.col("ends_at").cast("long") - 1) / DAY_SECONDS))
-    )
-    ls = _prefixed(lv.where(~F.col("_long")).withColumn("_d", days), "a_", keys + ["_d"])
-    rs = _prefixed(rv.where(~F.col("_long")).withColumn("_d", days), "b_", keys + ["_d"])
-    short = (
-        ls.join(rs, keys + ["_d"])
+    def by_day(frame: DataFrame, prefix: str) -> DataFrame:
+        valid = frame.where(F.col("starts_at").isNotNull() & (F.col("ends_at") > F.col("starts_at")))
+        # The end is exclusive, to the microsecond.
+        days = F.sequence(_day(F.unix_micros("starts_at")), _day(F.unix_micros("ends_at") - 1))
+        return _prefixed(valid.withColumn("_d", F.explode(days)), prefix, keys + ["_d"])
+
+    return (
+        by_day(left, "a_").join(by_day(right, "b_"), keys + ["_d"])
         .where(_intersects())
-        .where(F.col("_d") == _day(F.greatest("a_starts_at", "b_starts_at")))
+        .where(F.col("_d") == _day(F.unix_micros(F.greatest("a_starts_at", "b_starts_at"))))
         .drop("_d")
     )
-    a_long = _prefixed(lv.where(F.col("_long")), "a_", keys).join(_prefixed(rv, "b_", keys), keys).where(_intersects())
-    b_long = (
-        _prefixed(lv.where(~F.col("_long")), "a_", keys)
-        .join(_prefixed(rv.where(F.col("_long")), "b_", keys), keys)
-        .where(_intersects())
-    )
-    out = short.unionByName(a_long).unionByName(b_long)
-    return out.drop("a__long", "b__long")

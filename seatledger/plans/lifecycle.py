@@ -22,10 +22,6 @@ from seatledger.sources.publish import publish
 from seatledger.sources.requests import well_formed
 from seatledger.sources.tables import claims
 
-# Default secret for deriving ticket codes; deployments pass their own.
-DEFAULT_TICKET_SECRET = "seatledger-ticket-codes"
-
-
 def create_bookings(spark: SparkSession, root: str) -> DataFrame:
     """Outcome of every booking request applied in order, all seats or none."""
     t = snapshot(spark, root)
@@ -104,9 +100,12 @@ def apply_payments(spark: SparkSession, root: str) -> DataFrame:
 
 
 def publish_apply_payments(
-    spark: SparkSession, root: str, out_root: str, version: str, secret: str = DEFAULT_TICKET_SECRET
+    spark: SparkSession, root: str, out_root: str, version: str, secret: str
 ) -> str:
-    """Record payments, confirm paid bookings and issue tickets, published together."""
+    """Record payments, confirm paid bookings and issue tickets, published together.
+
+    ``secret`` keys the ticket codes, so only its holder can derive them.
+    """
     t = snapshot(spark, root)
     out = bookings.apply_payments(
         well_formed(t["api_request"], "pay"), t["booking"], t["payment"], _durable(spark)
@@ -144,8 +143,8 @@ def confirm_paid_bookings(spark: SparkSession, root: str, as_of: dt.datetime = D
 
 
 def publish_confirm_paid_bookings(
-    spark: SparkSession, root: str, out_root: str, version: str,
-    as_of: dt.datetime = DEFAULT_AS_OF, secret: str = DEFAULT_TICKET_SECRET,
+    spark: SparkSession, root: str, out_root: str, version: str, secret: str,
+    as_of: dt.datetime = DEFAULT_AS_OF,
 ) -> str:
     """Confirm paid pending bookings and append their tickets, published together."""
     t = snapshot(spark, root)

@@ -13,25 +13,25 @@ which is harmless.
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from seatledger.schema import SCHEMAS
+
 MANIFEST_SCHEMA = T.StructType(
     [
         T.StructField("version", T.StringType(), False),
-        T.StructField("tables", T.ArrayType(T.StringType()), False),
+        T.StructField("tables", T.MapType(T.StringType(), T.StringType()), False),
         T.StructField("published_at", T.TimestampType(), False),
     ]
 )
 
 
-def version_path(root: str, version: str, table: str) -> str:
-    return f"{root.rstrip('/')}/v={version}/{table}.parquet"
-
-
 def manifest_path(root: str) -> str:
     return f"{root.rstrip('/')}/_manifest"
 
@@ -43,39 +43,48 @@ def publish(
     tables: Mapping[str, DataFrame],
     partition_by: Mapping[str, list[str]] | None = None,
 ) -> str:
-    """Write every table under a version folder, then mark the version complete.
+    """Write the given tables, then list the version with all its tables in the manifest.
 
-    ``partition_by`` optionally names partition columns per table. Returns the
-    version string.
+    Every attempt writes to a folder of its own, so a rerun leaves files alone that
+    readers have open. Tables that are not given stay as the version before has
+    them. ``partition_by`` optionally names partition columns per table. Returns
+    the version string.
     """
     partition_by = partition_by or {}
+    before = _newest(spark, root)
+    places = dict(before.tables) if before else {}
+    folder = f"{root.rstrip('/')}/v={version}/{uuid.uuid4().hex}"
     for name, frame in tables.items():
-        writer = frame.write.mode("overwrite")
-        if name in partition_by:
-            writer = writer.partitionBy(*partition_by[name])
-        writer.parquet(version_path(root, version, name))
-    marker = spark.createDataFrame(
-        [(version, sorted(tables), dt.datetime.now(dt.timezone.utc))], MANIFEST_SCHEMA
-    )
+        places[name] = f"{folder}/{name}.parquet"
+        frame.write.partitionBy(*partition_by.get(name, [])).parquet(places[name])
+    marker = spark.createDataFrame([(version, places, dt.datetime.now(dt.timezone.utc))], MANIFEST_SCHEMA)
     marker.coalesce(1).write.mode("append").parquet(manifest_path(root))
     return version
 
 
-def latest_version(spark: SparkSession, root: str) -> str | None:
-    """The newest complete version, or None when nothing is published yet."""
+def _newest(spark: SparkSession, root: str, version: str | None = None) -> Row | None:
+    """The manifest entry published last, of any version or of the given one."""
     try:
         manifest = spark.read.schema(MANIFEST_SCHEMA).parquet(manifest_path(root))
-    except Exception as exc:
-        if "PATH_NOT_FOUND" in str(exc) or "Path does not exist" in str(exc):
+    except AnalysisException as error:
+        if error.getCondition() == "PATH_NOT_FOUND":
             return None
         raise
-    row = manifest.agg(F.max("version").alias("v")).first()
-    return None if row is None else row["v"]
+    if version is not None:
+        manifest = manifest.where(F.col("version") == version)
+    return manifest.orderBy(F.desc("published_at")).first()
+
+
+def latest_version(spark: SparkSession, root: str) -> str | None:
+    """The version published last, or None when nothing is published yet."""
+    entry = _newest(spark, root)
+    return entry and entry.version
 
 
 def read_published(spark: SparkSession, root: str, table: str, version: str | None = None) -> DataFrame:
-    """Read one table of the newest (or the given) complete version."""
-    chosen = version or latest_version(spark, root)
-    if chosen is None:
+    """Read one table of the newest (or the given) complete version, with its declared schema if it has one."""
+    entry = _newest(spark, root, version)
+    if entry is None:
         raise FileNotFoundError(f"no complete version under {root}")
-    return spark.read.parquet(version_path(root, chosen, table))
+    reader = spark.read.schema(SCHEMAS[table]) if table in SCHEMAS else spark.read
+    return reader.parquet(entry.tables[table])

@@ -37,7 +37,7 @@ def test_bookings_and_payments_keep_keys_unique(spark, data_dir, tmp_path):
     assert after["booking"].count() == before["booking"].count() + created
 
     paid = str(tmp_path / "paid")
-    lifecycle.publish_apply_payments(spark, root, paid, "v1")
+    lifecycle.publish_apply_payments(spark, root, paid, "v1", secret="made up for this test")
     after = _snapshot_after(spark, root, paid, "v1", ["payment", "booking", "ticket"])
     assert quality.check_unique(after).where(F.col("table_name") == "ticket").count() == (
         quality.check_unique(before).where(F.col("table_name") == "ticket").count()
