@@ -79,15 +79,17 @@ def new_weights(seed: int = 0) -> dict[str, np.ndarray]:
 
 
 _BACK = STEP + np.arange(STEP)[:, None] - np.arange(2 * STEP)
+_LATER = np.where(_BACK < 0, np.float32(-1e9), np.float32(0))
 
 
 def _attend(weights: dict[str, np.ndarray], now: np.ndarray, before: np.ndarray, first: np.ndarray) -> dict:
     """Attention of windows: ``now`` and ``before`` hold previous classes, STEP each;
     ``first`` marks windows at the start of a text, which see nothing before."""
     seen = np.concatenate([before, now], 1)
-    query, key, value = weights["query"][now], weights["key"][seen], weights["value"][seen]
-    score = query @ key.transpose(0, 2, 1) / np.float32(WIDTH**0.5) + weights["distance"][np.maximum(_BACK, 0)]
-    score[:, _BACK < 0] = -1e9
+    query = (weights["query"] / np.float32(WIDTH**0.5))[now]
+    key, value = weights["key"][seen], weights["value"][seen]
+    score = query @ key.transpose(0, 2, 1)
+    score += weights["distance"][np.maximum(_BACK, 0)] + _LATER
     score[first, :, :STEP] = -1e9
     score -= score.max(2, keepdims=True)
     np.exp(score, out=score)
@@ -145,13 +147,12 @@ def _slopes(weights: dict[str, np.ndarray], now, before, first, wanted, real) ->
     turn = hidden @ run["value"].transpose(0, 2, 1)
     turn = share * (turn - (turn * share).sum(2, keepdims=True))
     by_distance = np.bincount(np.maximum(_BACK, 0).ravel(), turn.sum(0).ravel(), 2 * STEP)
-    turn /= np.float32(WIDTH**0.5)
 
     def gather(classes: np.ndarray, slopes: np.ndarray) -> np.ndarray:
         return np.eye(CLASSES, dtype=np.float32)[classes.ravel()].T @ slopes.reshape(-1, WIDTH)
 
     return {
-        "query": gather(now, turn @ run["key"]),
+        "query": gather(now, turn @ run["key"]) / np.float32(WIDTH**0.5),
         "key": gather(run["seen"], turn.transpose(0, 2, 1) @ run["query"]),
         "value": gather(run["seen"], share.transpose(0, 2, 1) @ hidden),
         "last": gather(now, hidden),
