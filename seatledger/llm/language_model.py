@@ -298,7 +298,7 @@ def word_counts(docs: DataFrame) -> DataFrame:
     return docs.select("text").mapInArrow(run, "word long, n long").groupBy("word").agg(F.sum("n").alias("n"))
 
 
-def _word_scores(docs: DataFrame, counts: DataFrame, total: int, distinct: int) -> DataFrame:
+def _word_scores(docs: DataFrame, counts: DataFrame, total: int) -> DataFrame:
     """Per row key: tokens, known tokens, and the sum of log10(count + 0.5), over all
     rows with that key, and ``rows``, their number.
 
@@ -334,7 +334,7 @@ def _word_scores(docs: DataFrame, counts: DataFrame, total: int, distinct: int)
     rare = counts.where(F.col("n") <= total / FREQUENT).withColumnRenamed("word", "rare")
     # Rows that only carry sums have no word; their key keeps them spread out.
     joined = found.withColumn("meet", F.coalesce("word", "key")).join(
-        rare, (F.col("meet") == F.col("rare")) , "left"
+        rare, F.col("meet") == F.col("rare"), "left"
     )
     is_word = F.col("word").isNotNull()
     return joined.groupBy("key").agg(
@@ -372,7 +372,7 @@ def score(docs: DataFrame, held_out: Column, ranks_path: str) -> DataFrame:
     scored = keyed.select("key", "doc_id", "held_out", "text").mapInArrow(
         run, "key long, doc_id long, held_out boolean, score double"
     )
-    plain = _word_scores(keyed, counts, total, distinct)
+    plain = _word_scores(keyed, counts, total)
     n = (F.col("tokens") / F.col("rows")).cast("long")
     return scored.join(plain, "key").select(
         "doc_id", "held_out", n.alias("n_tokens"),

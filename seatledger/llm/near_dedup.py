@@ -27,6 +27,8 @@ SIMILARITY = 0.8
 BANDS = 20
 LABELS = 3
 _LINKS_PER_SLICE = 1000
+#: Up to so many keys of candidate texts are sent to every task.
+_BROADCAST_KEYS = 1_000_000
 
 
 def _labelled(hashes: np.ndarray, row: np.ndarray) -> np.ndarray:
@@ -141,6 +143,10 @@ def _links(texts: DataFrame, pairs: DataFrame) -> DataFrame:
         pairs.withColumn("name", F.col("centre").cast("string")), sizes, "name", "pairs", pairs.count(), F.col("text_key")
     ).withColumn("slice", F.pmod(F.xxhash64("text_key"), slices))
     words = texts.select("text_key", "words")
+    # Most texts have no candidate. Where the others are few enough, drop the rest before the joins.
+    wanted = pairs.select("text_key").union(pairs.select("centre")).distinct()
+    if wanted.count() <= _BROADCAST_KEYS:
+        words = words.join(F.broadcast(wanted), "text_key", "left_semi")
     centres = (
         sizes.select(F.col("name").cast("long").alias("centre"), F.explode(F.sequence(F.lit(0), slices - 1)).alias("slice"))
         .join(words.select(F.col("text_key").alias("centre"), F.col("words").alias("centre_words")), "centre")
