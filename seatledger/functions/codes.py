@@ -21,6 +21,18 @@ def code_for(secret: str, claim_id: Column, attempt: Column) -> Column:
     return F.concat(F.lit(CODE_PREFIX), F.upper(F.substring(digest, 1, CODE_HEX_DIGITS)))
 
 
+def secret_of(ticket: DataFrame) -> str:
+    """A secret that only holders of the ticket table know: a digest of all codes in it.
+
+    It is the same for every run over the same tickets. A table without tickets
+    has none, so its first tickets need a secret of the caller's own.
+    """
+    codes = ticket.agg(F.sum(F.xxhash64("qr_code").cast("decimal(38,0)"))).first()[0]
+    if codes is None:
+        raise ValueError("no ticket has a code yet: pass a secret for the first ones")
+    return str(codes)
+
+
 def ticket_codes(claims: DataFrame, existing_codes: DataFrame, secret: str) -> DataFrame:
     """(booking_seat_id, qr_code) for each claim, unique among themselves and ``existing_codes``.
 

@@ -135,16 +135,21 @@ def created_booking_rows(outcomes: DataFrame, booking_base: int, claim_base: int
     )
 
 
-def set_seat_status(showtime_seat: DataFrame, seat_ids: DataFrame, status: str) -> DataFrame:
-    """showtime_seat with the rows whose id is in ``seat_ids`` (column ssid) set to ``status``."""
-    marks = seat_ids.select(F.col("ssid")).distinct().withColumn("_hit", F.lit(True))
+def set_status(table: DataFrame, ids: DataFrame, status: str) -> DataFrame:
+    """A table with the rows listed in ``ids`` (column id) set to ``status``."""
+    marks = ids.select("id").distinct().withColumn("_hit", F.lit(True))
     return (
-        showtime_seat.join(marks, showtime_seat["id"] == marks["ssid"], "left")
+        table.join(marks, "id", "left")
         .withColumn("status", F.when(F.col("_hit"), F.lit(status)).otherwise(F.col("status")))
-        .select(showtime_seat.columns)
+        .select(table.columns)
     )
 
 
+def set_seat_status(showtime_seat: DataFrame, seat_ids: DataFrame, status: str) -> DataFrame:
+    """showtime_seat with the rows whose id is in ``seat_ids`` (column ssid) set to ``status``."""
+    return set_status(showtime_seat, seat_ids.select(F.col("ssid").alias("id")), status)
+
+
 # ---------------------------------------------------------------- cancel
 
 
@@ -308,11 +313,24 @@ def issue_tickets(claim_rows: DataFrame, ticket: DataFrame, secret: str, ticket_
 
 def set_booking_status(booking: DataFrame, ids: DataFrame, status: str) -> DataFrame:
     """booking with the listed ids (column booking_id) set to ``status``."""
-    marks = ids.select(F.col("booking_id").alias("_bid")).distinct().withColumn("_hit", F.lit(True))
-    return (
-        booking.join(marks, booking["id"] == marks["_bid"], "left")
-        .withColumn("status", F.when(F.col("_hit"), F.lit(status)).otherwise(F.col("status")))
-        .select(booking.columns)
+    return set_status(booking, ids.select(F.col("booking_id").alias("id")), status)
+
+
+# ---------------------------------------------------------------- refund
+
+
+def refunds(booking: DataFrame, payment: DataFrame) -> DataFrame:
+    """Succeeded payments of cancelled or expired bookings: refunded, or no_reference.
+
+    The payment provider needs its own reference to refund a charge. Repeated
+    rows of a payment are one payment.
+    Columns: payment_id, booking_id, user_id, amount, provider_ref, outcome.
+    """
+    closed = booking.where(F.col("status").isin("cancelled", "expired")).select(F.col("id").alias("booking_id"), "user_id")
+    kept = payment.where(F.col("status") == "succeeded").dropDuplicates(["id"])
+    return kept.join(closed, "booking_id").select(
+        F.col("id").alias("payment_id"), "booking_id", "user_id", "amount", "provider_ref",
+        F.when(F.col("provider_ref").isNotNull(), "refunded").otherwise("no_reference").alias("outcome"),
     )
 
 

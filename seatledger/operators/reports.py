@@ -22,7 +22,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from seatledger.functions.numbers import money_to_double, percent_one_decimal
@@ -213,6 +213,40 @@ def popular_showtimes(
     )
 
 
+def related_movies(t, k: int = 10) -> DataFrame:
+    """The ``k`` movies whose audience overlaps most with each movie's own.
+
+    A movie's audience is every customer with a sold ticket for it; similarity is
+    the customers two movies share over those of both together. Customers who saw
+    the same movies are counted together before any pairs are made, so pairs grow
+    with the distinct sets of movies and not with the tickets.
+    Columns: movie_id, related_movie_id, rank, common_customers, similarity.
+    """
+    customers = t["booking"].select(F.col("id").alias("booking_id"), "user_id").where("user_id is not null")
+    watched = sold_tickets(t).select("booking_id", "movie_id").distinct().join(customers, "booking_id")
+    tastes = (
+        watched.groupBy("user_id").agg(F.sort_array(F.collect_set("movie_id")).alias("movies"))
+        .groupBy("movies").agg(F.count(F.lit(1)).alias("customers"))
+    )
+    # Each movie with itself counts its audience.
+    pairs = (
+        tastes.select("customers", "movies", F.explode("movies").alias("movie_id"))
+        .select("customers", "movie_id", F.explode("movies").alias("related_movie_id"))
+        .groupBy("movie_id", "related_movie_id").agg(F.sum("customers").alias("common_customers"))
+    )
+    own = pairs.where("movie_id = related_movie_id")
+    audience = own.select("movie_id", F.col("common_customers").alias("audience"))
+    related = own.select("related_movie_id", F.col("common_customers").alias("related_audience"))
+    both = F.col("audience") + F.col("related_audience") - F.col("common_customers")
+    best = Window.partitionBy("movie_id").orderBy(F.desc("similarity"), "related_movie_id")
+    return (
+        pairs.where("movie_id != related_movie_id").join(audience, "movie_id").join(related, "related_movie_id")
+        .withColumn("similarity", F.col("common_customers") / both)
+        .withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k)
+        .select("movie_id", "related_movie_id", "rank", "common_customers", "similarity")
+    )
+
+
 def booked_per_showtime(showtime_seat: DataFrame) -> DataFrame:
     """Number of booked showtime seats per showtime (showtimes with none absent)."""
     return (

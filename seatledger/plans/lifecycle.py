@@ -1,117 +1,90 @@
-"""Lifecycle jobs: apply the request log's bookings, cancels, payments and sign-ups.
+"""Lifecycle jobs: apply the request log's bookings, cancels, payments and catalog changes.
 
-Query jobs return one outcome row per request. The ``publish_*`` jobs also
-write the changed tables as one new snapshot version (see
-``sources.publish``): readers see either none or all of a job's changes.
+Every job writes the tables it changes as one new snapshot version under
+``out_root`` (see ``sources.publish``), so readers see either none or all of its
+changes, and returns one outcome row per request. Without an ``out_root`` the
+version goes to a new folder under the shared checkpoint folder.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from seatledger.operators import bookings, catalog
+from seatledger.functions.codes import secret_of
+from seatledger.operators import bookings, catalog, catalog_changes, repairs
 from seatledger.operators.reports import DEFAULT_AS_OF
+from seatledger.operators.seats import generate_seat_inventory
 from seatledger.plans.common import snapshot
 from seatledger.plans.lookups import current_seat_prices
-from seatledger.operators.seats import generate_seat_inventory
-from seatledger.session import checkpoint_dir, require_checkpoint_dir
-from seatledger.sources.publish import publish
+from seatledger.session import shared_folder
+from seatledger.sources.publish import publish, settled
 from seatledger.sources.requests import well_formed
 from seatledger.sources.tables import claims
 
-def create_bookings(spark: SparkSession, root: str) -> DataFrame:
-    """Outcome of every booking request applied in order, all seats or none."""
-    t = snapshot(spark, root)
-    out = bookings.create_bookings(well_formed(t["api_request"], "book"), t["app_user"], t["showtime_seat"])
-    return out.select(
-        "seq", "outcome", "total_price",
-        F.when(F.col("showtime_seat_ids").isNotNull(), F.array_sort("showtime_seat_ids")).alias("showtime_seat_ids"),
-    )
-
 
-def publish_create_bookings(spark: SparkSession, root: str, out_root: str, version: str) -> str:
-    """Apply the booking requests and publish booking and showtime_seat together."""
+def create_bookings(spark: SparkSession, root: str, out_root: str | None = None, version: str = "1") -> DataFrame:
+    """Apply the booking requests in order, all seats or none; publishes booking and showtime_seat."""
     t = snapshot(spark, root)
-    out = bookings.create_bookings(
-        well_formed(t["api_request"], "book"), t["app_user"], t["showtime_seat"]
-    ).cache()
+    out_root = out_root or shared_folder(spark, "create-bookings")
+    out = settled(
+        bookings.create_bookings(well_formed(t["api_request"], "book"), t["app_user"], t["showtime_seat"]), out_root
+    )
     claim_ids = bookings.max_id(claims(t["booking"]), "claim_id")
     stride = max(1, out.agg(F.max(F.size("showtime_seat_ids")).alias("m")).first()["m"] or 1)
     new_rows = bookings.created_booking_rows(out, bookings.max_id(t["booking"]), claim_ids, stride)
     taken = out.where(F.col("outcome") == "created").select(F.explode("showtime_seat_ids").alias("ssid"))
-    return publish(
-        spark,
-        out_root,
-        version,
-        {
-            "booking": t["booking"].unionByName(new_rows),
-            "showtime_seat": bookings.set_seat_status(t["showtime_seat"], taken, "booked"),
-        },
+    changed = {
+        "booking": t["booking"].unionByName(new_rows),
+        "showtime_seat": bookings.set_seat_status(t["showtime_seat"], taken, "booked"),
+    }
+    publish(spark, out_root, version, changed)
+    return out.select(
+        "seq", "outcome", "total_price",
+        F.when(F.col("showtime_seat_ids").isNotNull(), F.array_sort("showtime_seat_ids")).alias("showtime_seat_ids"),
     )
 
 
-def cancel_bookings(spark: SparkSession, root: str) -> DataFrame:
-    """Outcome of every cancel request applied in order."""
-    t = snapshot(spark, root)
-    return bookings.cancel_bookings(well_formed(t["api_request"], "cancel"), t["booking"], t["showtime_seat"])
-
-
-def publish_cancel_bookings(spark: SparkSession, root: str, out_root: str, version: str) -> str:
-    """Apply the cancel requests and publish booking and showtime_seat together."""
+def cancel_bookings(spark: SparkSession, root: str, out_root: str | None = None, version: str = "1") -> DataFrame:
+    """Apply the cancel requests in order; publishes booking and showtime_seat."""
     t = snapshot(spark, root)
-    out = bookings.cancel_bookings(well_formed(t["api_request"], "cancel"), t["booking"], t["showtime_seat"])
+    out_root = out_root or shared_folder(spark, "cancel-bookings")
+    requests = well_formed(t["api_request"], "cancel")
+    out = settled(bookings.cancel_bookings(requests, t["booking"], t["showtime_seat"]), out_root)
     ids = out.where(F.col("outcome") == "cancelled").select("booking_id")
     booking, seats = bookings.release_bookings(t["booking"], t["showtime_seat"], ids, "cancelled")
-    return publish(spark, out_root, version, {"booking": booking, "showtime_seat": seats})
-
-
-def sweep_expired_bookings(spark: SparkSession, root: str, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
-    """Bookings the expiry sweep expires at ``as_of``."""
-    t = snapshot(spark, root)
-    return bookings.sweep_expired(t["booking"], t["showtime_seat"], as_of)
-
-
-def publish_sweep_expired_bookings(
-    spark: SparkSession, root: str, out_root: str, version: str, as_of: dt.datetime = DEFAULT_AS_OF
-) -> str:
-    """Expire overdue bookings and publish booking and showtime_seat together."""
-    t = snapshot(spark, root)
-    ids = bookings.sweep_expired(t["booking"], t["showtime_seat"], as_of).select("booking_id")
-    booking, seats = bookings.release_bookings(t["booking"], t["showtime_seat"], ids, "expired")
-    return publish(spark, out_root, version, {"booking": booking, "showtime_seat": seats})
+    publish(spark, out_root, version, {"booking": booking, "showtime_seat": seats})
+    return out
 
 
-def _durable(spark: SparkSession) -> bool:
-    """True when the cluster names a checkpoint folder (and it is then in use)."""
-    if checkpoint_dir(spark) is None:
-        return False
-    require_checkpoint_dir(spark)
-    return True
-
-
-def apply_payments(spark: SparkSession, root: str) -> DataFrame:
-    """Outcome of every pay request applied in order with idempotency keys."""
+def sweep_expired_bookings(
+    spark: SparkSession, root: str, out_root: str | None = None, version: str = "1",
+    as_of: dt.datetime = DEFAULT_AS_OF,
+) -> DataFrame:
+    """Expire the bookings overdue at ``as_of``; publishes booking and showtime_seat."""
     t = snapshot(spark, root)
-    out = bookings.apply_payments(well_formed(t["api_request"], "pay"), t["booking"], t["payment"], _durable(spark))
-    return out.select("seq", "booking_id", "outcome", "amount", "confirmed")
+    out_root = out_root or shared_folder(spark, "sweep-expired-bookings")
+    out = settled(bookings.sweep_expired(t["booking"], t["showtime_seat"], as_of), out_root)
+    booking, seats = bookings.release_bookings(t["booking"], t["showtime_seat"], out.select("booking_id"), "expired")
+    publish(spark, out_root, version, {"booking": booking, "showtime_seat": seats})
+    return out
 
 
-def publish_apply_payments(
-    spark: SparkSession, root: str, out_root: str, version: str, secret: str
-) -> str:
-    """Record payments, confirm paid bookings and issue tickets, published together.
+def apply_payments(
+    spark: SparkSession, root: str, out_root: str | None = None, version: str = "1", secret: str | None = None
+) -> DataFrame:
+    """Apply the pay requests in order with idempotency keys; publishes payment, booking and ticket.
 
-    ``secret`` keys the ticket codes, so only its holder can derive them.
+    ``secret`` keys the ticket codes, so only its holder can derive them; by
+    default it follows from the codes issued so far.
     """
     t = snapshot(spark, root)
-    out = bookings.apply_payments(
-        well_formed(t["api_request"], "pay"), t["booking"], t["payment"], _durable(spark)
-    ).cache()
-    recorded = out.where(F.col("outcome").isin("failed", "succeeded"))
-    new_payments = recorded.select(
+    out_root = out_root or shared_folder(spark, "apply-payments")
+    requests = well_formed(t["api_request"], "pay")
+    out = settled(bookings.apply_payments(requests, t["booking"], t["payment"], True), out_root)
+    new_payments = out.where(F.col("outcome").isin("failed", "succeeded")).select(
         (F.lit(bookings.max_id(t["payment"])) + 1 + F.col("seq")).alias("id"),
         "booking_id",
         "amount",
@@ -122,91 +95,104 @@ def publish_apply_payments(
     )
     confirmed = out.where(F.col("confirmed")).select("booking_id", F.col("ts").alias("issued_at"))
     claim_rows = bookings.active_claims_needing_tickets(t["booking"], confirmed).join(confirmed, "booking_id")
-    tickets = bookings.issue_tickets(claim_rows, t["ticket"], secret, bookings.max_id(t["ticket"]))
-    booking = bookings.set_booking_status(t["booking"], confirmed, "confirmed")
-    return publish(
-        spark,
-        out_root,
-        version,
-        {
-            "payment": t["payment"].unionByName(new_payments),
-            "booking": booking,
-            "ticket": t["ticket"].unionByName(tickets),
-        },
-    )
+    changed = {
+        "payment": t["payment"].unionByName(new_payments),
+        "booking": bookings.set_booking_status(t["booking"], confirmed, "confirmed"),
+        "ticket": _with_tickets(t["ticket"], claim_rows, secret),
+    }
+    publish(spark, out_root, version, changed)
+    return out.select("seq", "booking_id", "outcome", "amount", "confirmed")
 
 
-def confirm_paid_bookings(spark: SparkSession, root: str, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
-    """Pending bookings with a succeeded payment, confirmed or reported seatless."""
-    t = snapshot(spark, root)
-    return bookings.confirm_paid_bookings(t["booking"], t["payment"])
+def _with_tickets(ticket: DataFrame, claim_rows: DataFrame, secret: str | None) -> DataFrame:
+    """The ticket table with new tickets for claims (booking_seat_id, issued_at)."""
+    secret = secret or secret_of(ticket)
+    return ticket.unionByName(bookings.issue_tickets(claim_rows, ticket, secret, bookings.max_id(ticket)))
 
 
-def publish_confirm_paid_bookings(
-    spark: SparkSession, root: str, out_root: str, version: str, secret: str,
+def confirm_paid_bookings(
+    spark: SparkSession, root: str, out_root: str | None = None, version: str = "1", secret: str | None = None,
     as_of: dt.datetime = DEFAULT_AS_OF,
-) -> str:
-    """Confirm paid pending bookings and append their tickets, published together."""
+) -> DataFrame:
+    """Confirm pending bookings with a succeeded payment, or report them seatless; publishes booking and ticket."""
     t = snapshot(spark, root)
-    out = bookings.confirm_paid_bookings(t["booking"], t["payment"])
+    out_root = out_root or shared_folder(spark, "confirm-paid-bookings")
+    out = settled(bookings.confirm_paid_bookings(t["booking"], t["payment"]), out_root)
     confirmed = out.where(F.col("outcome") == "confirmed").select("booking_id")
-    claim_rows = bookings.active_claims_needing_tickets(t["booking"], confirmed).withColumn(
-        "issued_at", F.lit(as_of)
-    )
-    tickets = bookings.issue_tickets(claim_rows, t["ticket"], secret, bookings.max_id(t["ticket"]))
-    return publish(
-        spark,
-        out_root,
-        version,
-        {
-            "booking": bookings.set_booking_status(t["booking"], confirmed, "confirmed"),
-            "ticket": t["ticket"].unionByName(tickets),
-        },
-    )
+    claim_rows = bookings.active_claims_needing_tickets(t["booking"], confirmed).withColumn("issued_at", F.lit(as_of))
+    changed = {
+        "booking": bookings.set_booking_status(t["booking"], confirmed, "confirmed"),
+        "ticket": _with_tickets(t["ticket"], claim_rows, secret),
+    }
+    publish(spark, out_root, version, changed)
+    return out
 
 
-def register_users(spark: SparkSession, root: str) -> DataFrame:
-    """Outcome of every registration request applied in order."""
+def refund_cancelled_bookings(
+    spark: SparkSession, root: str, out_root: str | None = None, version: str = "1"
+) -> DataFrame:
+    """Refund payments kept for cancelled and expired bookings; publishes payment.
+
+    A refunded payment is no longer refundable, so a run on the published tables refunds none twice.
+    """
     t = snapshot(spark, root)
-    out = catalog.register_users(well_formed(t["api_request"], "register"), t["app_user"])
-    return out.select("seq", "email", "outcome", "role")
+    out_root = out_root or shared_folder(spark, "refund-cancelled-bookings")
+    out = settled(bookings.refunds(t["booking"], t["payment"]), out_root)
+    refunded = out.where(F.col("outcome") == "refunded").select(F.col("payment_id").alias("id"))
+    publish(spark, out_root, version, {"payment": bookings.set_status(t["payment"], refunded, "refunded")})
+    return out
+
+
+def repair_booking_state(
+    spark: SparkSession, root: str, out_root: str | None = None, version: str = "1", secret: str | None = None,
+    as_of: dt.datetime = DEFAULT_AS_OF,
+) -> DataFrame:
+    """Make claims, seat statuses and tickets agree again; publishes booking, showtime_seat and ticket."""
+    t = snapshot(spark, root)
+    out_root = out_root or shared_folder(spark, "repair-booking-state")
+    out = settled(repairs.booking_repairs(t["booking"], t["showtime_seat"], t["ticket"]), out_root)
+
+    def rows(change: str) -> DataFrame:
+        return out.where(F.col("change") == change).select(F.col("row_id").alias("id"))
+
+    seats = bookings.set_status(t["showtime_seat"], rows("seat_booked"), "booked")
+    tickets = rows("ticket_issued").select(F.col("id").alias("booking_seat_id"), F.lit(as_of).alias("issued_at"))
+    changed = {
+        "booking": repairs.cancel_claims(t["booking"], rows("claim_cancelled")),
+        "showtime_seat": bookings.set_status(seats, rows("seat_freed"), "available"),
+        "ticket": _with_tickets(t["ticket"], tickets, secret),
+    }
+    publish(spark, out_root, version, changed)
+    return out
 
 
-def publish_register_users(spark: SparkSession, root: str, out_root: str, version: str) -> str:
-    """Append the created users to app_user with new ids."""
+def register_users(spark: SparkSession, root: str, out_root: str | None = None, version: str = "1") -> DataFrame:
+    """Apply the registration requests in order; publishes app_user."""
     t = snapshot(spark, root)
-    out = catalog.register_users(well_formed(t["api_request"], "register"), t["app_user"])
-    base = bookings.max_id(t["app_user"])
+    out_root = out_root or shared_folder(spark, "register-users")
+    out = settled(catalog.register_users(well_formed(t["api_request"], "register"), t["app_user"]), out_root)
     users = out.where(F.col("outcome") == "created").select(
-        (F.lit(base) + 1 + F.col("seq")).alias("id"),
+        (F.lit(bookings.max_id(t["app_user"])) + 1 + F.col("seq")).alias("id"),
         "name",
         "email",
         "password_hash",
         "role",
         F.col("ts").alias("created_at"),
     )
-    return publish(spark, out_root, version, {"app_user": t["app_user"].unionByName(users)})
-
-
-def schedule_showtimes(spark: SparkSession, root: str) -> DataFrame:
-    """Outcome of every create_showtime request applied in order."""
-    t = snapshot(spark, root)
-    out = catalog.schedule_showtimes(
-        well_formed(t["api_request"], "create_showtime"),
-        t["app_user"], t["movie"], t["hall"], t["seat"], t["showtime"],
-    )
-    return out.select("seq", "hall_id", "outcome", "seats_created")
+    publish(spark, out_root, version, {"app_user": t["app_user"].unionByName(users)})
+    return out.select("seq", "email", "outcome", "role")
 
 
-def publish_schedule_showtimes(spark: SparkSession, root: str, out_root: str, version: str) -> str:
-    """Append created showtimes and their seat inventory, published together.
+def schedule_showtimes(spark: SparkSession, root: str, out_root: str | None = None, version: str = "1") -> DataFrame:
+    """Apply the create_showtime requests in order; publishes showtime and showtime_seat.
 
     New seats are priced with the current price of their seat type.
     """
     t = snapshot(spark, root)
-    out = catalog.schedule_showtimes(
-        well_formed(t["api_request"], "create_showtime"),
-        t["app_user"], t["movie"], t["hall"], t["seat"], t["showtime"],
+    out_root = out_root or shared_folder(spark, "schedule-showtimes")
+    requests = well_formed(t["api_request"], "create_showtime")
+    out = settled(
+        catalog.schedule_showtimes(requests, t["app_user"], t["movie"], t["hall"], t["seat"], t["showtime"]), out_root
     )
     base = bookings.max_id(t["showtime"])
     new = out.where(F.col("outcome") == "created").select(
@@ -220,53 +206,52 @@ def publish_schedule_showtimes(spark: SparkSession, root: str, out_root: str, ve
         (F.lit(ss_base) + 1 + (F.col("showtime_id") - F.lit(base) - 1) * F.lit(seat_span) + F.col("seat_id")).alias("id"),
         "showtime_id", "seat_id", "status", "price_snapshot",
     )
-    return publish(
-        spark,
-        out_root,
-        version,
-        {
-            "showtime": t["showtime"].unionByName(new),
-            "showtime_seat": t["showtime_seat"].unionByName(inventory),
-        },
-    )
+    changed = {
+        "showtime": t["showtime"].unionByName(new),
+        "showtime_seat": t["showtime_seat"].unionByName(inventory),
+    }
+    publish(spark, out_root, version, changed)
+    return out.select("seq", "hall_id", "outcome", "seats_created")
 
 
-def append_catalog_rows(spark: SparkSession, root: str) -> DataFrame:
-    """Outcome of every create_cinema, create_hall and create_movie request in order."""
+def append_catalog_rows(spark: SparkSession, root: str, out_root: str | None = None, version: str = "1") -> DataFrame:
+    """Apply the requests that create cinemas, halls and movies; publishes those tables with new ids."""
     t = snapshot(spark, root)
-    out = catalog.append_catalog_rows(
-        well_formed(t["api_request"], "create_cinema", "create_hall", "create_movie"),
-        t["app_user"], t["cinema"], t["hall"], bookings.max_id(t["cinema"]),
+    out_root = out_root or shared_folder(spark, "append-catalog-rows")
+    bases = {name: bookings.max_id(t[name]) for name in ("cinema", "hall", "movie")}
+    requests = well_formed(t["api_request"], "create_cinema", "create_hall", "create_movie")
+    out = settled(
+        catalog.append_catalog_rows(requests, t["app_user"], t["cinema"], t["hall"], bases["cinema"]), out_root
     )
+
+    def created(name: str, *columns: str | Column) -> DataFrame:
+        made = out.where((F.col("outcome") == "created") & (F.col("action") == f"create_{name}"))
+        return t[name].unionByName(made.select((F.lit(bases[name]) + 1 + F.col("seq")).alias("id"), *columns))
+
+    changed = {
+        "cinema": created("cinema", "name", "city", "address", F.col("ts").alias("created_at")),
+        "hall": created("hall", "cinema_id", "name", "capacity"),
+        "movie": created("movie", "title", "duration_minutes", "genre", "release_year"),
+    }
+    publish(spark, out_root, version, changed)
     return out.select("seq", "action", "outcome")
 
 
-def publish_append_catalog_rows(spark: SparkSession, root: str, out_root: str, version: str) -> str:
-    """Append the created cinemas, halls and movies with new ids, published together."""
+def patch_catalog_rows(spark: SparkSession, root: str, out_root: str | None = None, version: str = "1") -> DataFrame:
+    """Apply the partial updates of cinemas, halls and movies in order; publishes those tables."""
     t = snapshot(spark, root)
-    bases = {name: bookings.max_id(t[name]) for name in ("cinema", "hall", "movie")}
-    out = catalog.append_catalog_rows(
-        well_formed(t["api_request"], "create_cinema", "create_hall", "create_movie"),
-        t["app_user"], t["cinema"], t["hall"], bases["cinema"],
-    ).where(F.col("outcome") == "created")
+    out_root = out_root or shared_folder(spark, "patch-catalog-rows")
+    requests = well_formed(t["api_request"], "patch_cinema", "patch_hall", "patch_movie")
+    out = settled(catalog_changes.patch_catalog_rows(requests, t), out_root)
+    publish(spark, out_root, version, catalog_changes.patched_tables(out, t))
+    return out.select("seq", "action", "target_id", "outcome")
 
-    def new_id(name):
-        return (F.lit(bases[name]) + 1 + F.col("seq")).alias("id")
 
-    cinemas = out.where(F.col("action") == "create_cinema").select(
-        new_id("cinema"), "name", "city", "address", F.col("ts").alias("created_at")
-    )
-    halls = out.where(F.col("action") == "create_hall").select(new_id("hall"), "cinema_id", "name", "capacity")
-    movies = out.where(F.col("action") == "create_movie").select(
-        new_id("movie"), "title", "duration_minutes", "genre", "release_year"
-    )
-    return publish(
-        spark,
-        out_root,
-        version,
-        {
-            "cinema": t["cinema"].unionByName(cinemas),
-            "hall": t["hall"].unionByName(halls),
-            "movie": t["movie"].unionByName(movies),
-        },
-    )
+def delete_catalog_rows(spark: SparkSession, root: str, out_root: str | None = None, version: str = "1") -> DataFrame:
+    """Apply the delete requests in order with their cascades; publishes every table that can lose rows."""
+    t = snapshot(spark, root)
+    out_root = out_root or shared_folder(spark, "delete-catalog-rows")
+    requests = well_formed(t["api_request"], "delete_cinema", "delete_hall", "delete_movie", "delete_showtime")
+    out = settled(catalog_changes.delete_catalog_rows(requests, t), out_root)
+    publish(spark, out_root, version, catalog_changes.remaining_tables(out, t))
+    return out

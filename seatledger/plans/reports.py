@@ -14,7 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from seatledger.operators import access, reports
 from seatledger.plans.common import snapshot
-from seatledger.sources.publish import publish
+from seatledger.session import shared_folder
+from seatledger.sources.publish import publish, read_published
 from seatledger.sources.requests import distinct_requests
 
 
@@ -65,20 +66,22 @@ def popular_showtimes(
     return reports.popular_showtimes(snapshot(spark, root), viewer, as_of, days, k)
 
 
-def refresh_occupancy(spark: SparkSession, root: str) -> DataFrame:
-    """The unscoped occupancy table, as the periodic refresh publishes it."""
-    return reports.occupancy_snapshot(snapshot(spark, root))
+def related_movies(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
+    """For every movie the k movies that share most of its audience."""
+    return reports.related_movies(snapshot(spark, root), k)
 
 
-def publish_occupancy(spark: SparkSession, root: str, out_root: str, version: str) -> str:
-    """Recompute the occupancy table and publish it as a new version.
+def refresh_occupancy(spark: SparkSession, root: str, out_root: str | None = None, version: str = "1") -> DataFrame:
+    """Recompute the unscoped occupancy table, publish it and return it.
 
     Written partitioned by cinema_id; readers of ``out_root`` keep the previous
-    version until the manifest lists this one. Versions should sort in time
-    order (for example ``20261101T000500``).
+    version until this one is complete. Without an ``out_root`` it goes to a new
+    folder under the shared checkpoint folder.
     """
-    table = refresh_occupancy(spark, root)
-    return publish(spark, out_root, version, {"occupancy": table}, {"occupancy": ["cinema_id"]})
+    table = reports.occupancy_snapshot(snapshot(spark, root))
+    out_root = out_root or shared_folder(spark, "occupancy")
+    publish(spark, out_root, version, {"occupancy": table}, {"occupancy": ["cinema_id"]})
+    return read_published(spark, out_root, "occupancy", version, table.schema).select(table.columns)
 
 
 def manager_scope(spark: SparkSession, root: str) -> DataFrame:
@@ -225,3 +228,17 @@ SELECT r.seq, r.action, r.user_id,
             ELSE 'allowed' END AS outcome
 FROM r LEFT JOIN app_user u ON u.id = r.user_id
 """
+
+RELATED_MOVIES_SQL = f"""
+WITH {_CLAIMS_CTE},
+seen AS (SELECT DISTINCT s.movie_id, b.user_id FROM sold s JOIN booking b ON b.id = s.booking_id WHERE b.user_id IS NOT NULL),
+audience AS (SELECT movie_id, count(*) AS n FROM seen GROUP BY movie_id),
+pairs AS (SELECT a.movie_id, b.movie_id AS related_movie_id, count(*) AS common_customers
+          FROM seen a JOIN seen b ON a.user_id = b.user_id AND a.movie_id <> b.movie_id GROUP BY ALL),
+alike AS (SELECT p.*, common_customers / (a.n + b.n - common_customers)::double AS similarity
+          FROM pairs p JOIN audience a ON a.movie_id = p.movie_id JOIN audience b ON b.movie_id = p.related_movie_id)
+SELECT movie_id, related_movie_id,
+       row_number() OVER (PARTITION BY movie_id ORDER BY similarity DESC, related_movie_id)::int AS rank,
+       common_customers, similarity
+FROM alike QUALIFY rank <= 10
+"""

@@ -8,65 +8,43 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from seatledger.schema import TABLES
-from seatledger.session import prepare
+from seatledger.session import prepare, shared_folder
 from seatledger.sources import requests as request_log
-from seatledger.sources.publish import publish
+from seatledger.sources.publish import publish, read_published, settled
 from seatledger.sources.tables import read_table, read_table_strict
 
 
-def load_snapshot(spark: SparkSession, root: str) -> DataFrame:
-    """Rows read and distinct rows per table, reading every file strictly.
+def load_snapshot(spark: SparkSession, root: str, out_root: str | None = None, version: str = "1") -> DataFrame:
+    """Read every table strictly, drop exact repeated rows and publish one complete version.
 
-    A file whose columns or types differ from the declared schema fails the
-    job. All twelve counts are one lazy plan, run as a single query.
+    A file whose columns or types differ from the declared schema fails the job.
+    Returns rows read and written per table. Without an ``out_root`` the version
+    goes to a new folder under the shared checkpoint folder.
     """
     prepare(spark)
-    parts = []
-    for name in TABLES:
-        frame = read_table_strict(spark, root, name)
-        # Grouping by every column yields each distinct row once with its
-        # multiplicity, so both counts come from one shuffle.
-        copies = frame.groupBy(*frame.columns).agg(F.count(F.lit(1)).alias("_n"))
-        parts.append(
-            copies.agg(
-                F.sum("_n").cast("long").alias("rows_read"),
-                F.count(F.lit(1)).alias("rows_written"),
-            ).select(
-                F.lit(name).alias("table_name"),
-                F.coalesce("rows_read", F.lit(0).cast("long")).alias("rows_read"),
-                "rows_written",
-            )
-        )
-    return reduce(lambda a, b: a.unionByName(b), parts)
+    out_root = out_root or shared_folder(spark, "snapshot")
+    tables = {name: read_table_strict(spark, root, name) for name in TABLES}
+    publish(spark, out_root, version, {name: rows.distinct() for name, rows in tables.items()})
 
+    def counted(name: str) -> DataFrame:
+        read = tables[name].agg(F.count(F.lit(1)).alias("rows_read"))
+        written = read_published(spark, out_root, name, version).agg(F.count(F.lit(1)).alias("rows_written"))
+        return read.crossJoin(written).select(F.lit(name).alias("table_name"), "rows_read", "rows_written")
 
-def publish_snapshot(spark: SparkSession, root: str, out_root: str, version: str) -> str:
-    """Read every table strictly, drop exact repeated rows, publish one complete version."""
-    prepare(spark)
-    tables = {name: read_table_strict(spark, root, name).distinct() for name in TABLES}
-    return publish(spark, out_root, version, tables)
-
-
-def clean_request_log(spark: SparkSession, root: str) -> DataFrame:
-    """One row per seq: seq, ts, action, valid, reason."""
-    prepare(spark)
-    return request_log.clean_request_log(read_table(spark, root, "api_request"))
+    return reduce(DataFrame.unionByName, [counted(name) for name in TABLES])
 
 
-def publish_clean_request_log(spark: SparkSession, root: str, out_root: str, version: str) -> str:
-    """Write the well-formed requests and the quarantine together as one version."""
+def clean_request_log(spark: SparkSession, root: str, out_root: str | None = None, version: str = "1") -> DataFrame:
+    """Publish the well-formed requests and the quarantine together; one row per seq tells which is which."""
     prepare(spark)
-    raw = read_table(spark, root, "api_request")
-    classified = request_log.classify_requests(raw)
-    return publish(
-        spark,
-        out_root,
-        version,
-        {
-            "api_request": classified.where(F.col("reason").isNull()).drop("reason"),
-            "quarantine": classified.where(F.col("reason").isNotNull()),
-        },
+    out_root = out_root or shared_folder(spark, "request-log")
+    classified = settled(request_log.classify_requests(read_table(spark, root, "api_request")), out_root)
+    valid = F.col("reason").isNull()
+    publish(
+        spark, out_root, version,
+        {"api_request": classified.where(valid).drop("reason"), "quarantine": classified.where(~valid)},
     )
+    return classified.select("seq", "ts", "action", valid.alias("valid"), "reason")
 
 
 LOAD_SNAPSHOT_SQL = " UNION ALL ".join(

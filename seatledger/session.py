@@ -8,6 +8,9 @@ towards a few users and one premiere showtime.
 
 from __future__ import annotations
 
+import tempfile
+import uuid
+
 from pyspark.sql import SparkSession
 
 _RUNTIME_CONF = {
@@ -44,3 +47,14 @@ def require_checkpoint_dir(spark: SparkSession) -> str:
         )
     spark.sparkContext.setCheckpointDir(folder)
     return folder
+
+
+def shared_folder(spark: SparkSession, name: str) -> str:
+    """A new folder's path under the cluster's checkpoint folder.
+
+    Where none is configured, a single-machine session gets a temporary one; a
+    cluster must name its own.
+    """
+    if not checkpoint_dir(spark) and spark.sparkContext.master.startswith("local"):
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="checkpoints-"))
+    return f"{require_checkpoint_dir(spark).rstrip('/')}/{name}-{uuid.uuid4().hex}"

@@ -5,9 +5,11 @@ tables must not let readers see some tables changed and others not. So a job
 writes every table it produces under ``<root>/v=<version>/<table>.parquet`` and
 only then appends one row to the manifest ``<root>/_manifest``. Readers resolve
 the newest version listed in the manifest, so they keep seeing the previous
-version until the new one is complete. A rerun after a stop overwrites the
-same version folder with the same contents and re-appends its manifest row,
-which is harmless.
+version until the new one is complete. A rerun after a stop writes the
+version again in a new folder and lists that one.
+
+A job's tables follow from its outcomes, so the outcomes are written first
+(``settled``) and read back: they are computed once, and all tables agree.
 """
 
 from __future__ import annotations
@@ -36,6 +38,13 @@ def manifest_path(root: str) -> str:
     return f"{root.rstrip('/')}/_manifest"
 
 
+def settled(outcomes: DataFrame, root: str) -> DataFrame:
+    """Write outcomes to a new folder of ``root`` and read them back."""
+    path = f"{root.rstrip('/')}/outcomes/{uuid.uuid4().hex}.parquet"
+    outcomes.write.parquet(path)
+    return outcomes.sparkSession.read.schema(outcomes.schema).parquet(path)
+
+
 def publish(
     spark: SparkSession,
     root: str,
@@ -81,10 +90,13 @@ def latest_version(spark: SparkSession, root: str) -> str | None:
     return entry and entry.version
 
 
-def read_published(spark: SparkSession, root: str, table: str, version: str | None = None) -> DataFrame:
-    """Read one table of the newest (or the given) complete version, with its declared schema if it has one."""
+def read_published(
+    spark: SparkSession, root: str, table: str, version: str | None = None, schema: T.StructType | None = None
+) -> DataFrame:
+    """Read one table of the newest (or the given) complete version, with the given or its declared schema."""
     entry = _newest(spark, root, version)
     if entry is None:
         raise FileNotFoundError(f"no complete version under {root}")
-    reader = spark.read.schema(SCHEMAS[table]) if table in SCHEMAS else spark.read
+    schema = schema or SCHEMAS.get(table)
+    reader = spark.read.schema(schema) if schema else spark.read
     return reader.parquet(entry.tables[table])

@@ -298,3 +298,91 @@ def append_catalog_rows(con):
             o = "invalid" if bad else "created"
         out[r["seq"]] = (a, o)
     return out
+
+
+def _staff(con):
+    return {r[0] for r in con.execute("SELECT id FROM app_user WHERE role IN ('admin', 'theater_manager')").fetchall()}
+
+
+def _in_order(con, *actions):
+    found = [(a, r) for a in actions for r in requests(con, a)]
+    return sorted(found, key=lambda x: (x[1]["ts"], x[1]["seq"]))
+
+
+def _table(con, name):
+    rows = con.execute(f"SELECT * FROM {name}").fetchall()
+    columns = [d[0] for d in con.description]
+    return {r[0]: dict(zip(columns, r)) for r in rows}
+
+
+def patch_catalog_rows(con):
+    """Outcomes by seq, and the tables afterwards."""
+    limits = {"name": 255, "title": 255, "city": 100, "genre": 100, "address": 500}
+    changeable = {
+        "cinema": ("name", "city", "address"),
+        "hall": ("name", "capacity"),
+        "movie": ("title", "duration_minutes", "genre", "release_year"),
+    }
+    tables = {name: _table(con, name) for name in changeable}
+    staff, out = _staff(con), {}
+    for action, r in _in_order(con, "patch_cinema", "patch_hall", "patch_movie"):
+        kind = action[6:]
+        row = tables[kind].get(r[f"{kind}_id"])
+        if r["user_id"] not in staff:
+            out[r["seq"]] = "forbidden"
+        elif row is None:
+            out[r["seq"]] = "not_found"
+        else:
+            fields = r["fields"] or {}
+            new = row | {f: fields[f] for f in changeable[kind] if fields.get(f) is not None}
+            bad = any(
+                len(new[f]) > (100 if (kind, f) == ("hall", "name") else n)
+                for f, n in limits.items() if new.get(f) is not None
+            ) or any(new.get(f) is not None and new[f] <= 0 for f in ("capacity", "duration_minutes"))
+            bad = bad or kind == "hall" and any(
+                h["id"] != new["id"] and h["cinema_id"] == new["cinema_id"] and h["name"] == new["name"] is not None
+                for h in tables["hall"].values()
+            )
+            out[r["seq"]] = "invalid" if bad else "updated"
+            if not bad:
+                tables[kind][row["id"]] = new
+    return out, tables
+
+
+def delete_catalog_rows(con):
+    """(outcome, rows removed) by seq, and the ids left in each table."""
+    names = ("cinema", "hall", "seat", "movie", "showtime", "showtime_seat", "cinema_manager")
+    t = {name: _table(con, name) for name in names}
+    claimed = {c["showtime_seat_id"] for b in _table(con, "booking").values() for c in b["booking_seats"] or [] if c}
+    staff, out = _staff(con), {}
+
+    def ids(table, column, values):
+        return {i for i, row in t[table].items() if row[column] in values}
+
+    for action, r in _in_order(con, "delete_cinema", "delete_hall", "delete_movie", "delete_showtime"):
+        kind = action[7:]
+        target = r[f"{kind}_id"]
+        if r["user_id"] not in staff:
+            out[r["seq"]] = ("forbidden", 0)
+            continue
+        if target not in t[kind]:
+            out[r["seq"]] = ("not_found", 0)
+            continue
+        gone = {name: set() for name in names} | {kind: {target}}
+        if kind == "cinema":
+            gone["hall"] = ids("hall", "cinema_id", {target})
+            gone["cinema_manager"] = ids("cinema_manager", "cinema_id", {target})
+        gone["seat"] = ids("seat", "hall_id", gone["hall"])
+        gone["showtime_seat"] = ids("showtime_seat", "showtime_id", gone["showtime"])
+        blocked = (
+            ids("showtime", "hall_id", gone["hall"]) | ids("showtime", "movie_id", gone["movie"])
+            | ids("showtime_seat", "seat_id", gone["seat"]) | (gone["showtime_seat"] & claimed)
+        )
+        if blocked:
+            out[r["seq"]] = ("blocked", 0)
+            continue
+        out[r["seq"]] = ("deleted", sum(map(len, gone.values())))
+        for name, removed in gone.items():
+            for i in removed:
+                del t[name][i]
+    return out, {name: set(rows) for name, rows in t.items()}

@@ -62,7 +62,7 @@ def test_sweep_is_idempotent(spark, sf01, tmp_path):
     out = str(tmp_path / "snap")
     first = lifecycle.sweep_expired_bookings(spark, sf01).count()
     assert first > 0
-    lifecycle.publish_sweep_expired_bookings(spark, sf01, out, "v1")
+    lifecycle.sweep_expired_bookings(spark, sf01, out, "v1")
     again = bookings.sweep_expired(
         read_published(spark, out, "booking"), read_published(spark, out, "showtime_seat"), DEFAULT_AS_OF
     )

@@ -21,7 +21,7 @@ def test_bookings_and_payments_keep_keys_unique(spark, data_dir, tmp_path):
     dup_before = quality.check_unique(before).count()
 
     out = str(tmp_path / "booked")
-    lifecycle.publish_create_bookings(spark, root, out, "v1")
+    lifecycle.create_bookings(spark, root, out, "v1")
     after = _snapshot_after(spark, root, out, "v1", ["booking", "showtime_seat"])
     assert quality.check_unique(after).count() == dup_before
     # Booking checks the seat's stored status, so the only seats that can end up
@@ -37,7 +37,7 @@ def test_bookings_and_payments_keep_keys_unique(spark, data_dir, tmp_path):
     assert after["booking"].count() == before["booking"].count() + created
 
     paid = str(tmp_path / "paid")
-    lifecycle.publish_apply_payments(spark, root, paid, "v1", secret="made up for this test")
+    lifecycle.apply_payments(spark, root, paid, "v1", secret="made up for this test")
     after = _snapshot_after(spark, root, paid, "v1", ["payment", "booking", "ticket"])
     assert quality.check_unique(after).where(F.col("table_name") == "ticket").count() == (
         quality.check_unique(before).where(F.col("table_name") == "ticket").count()
@@ -49,9 +49,9 @@ def test_versions_become_visible_only_when_complete(spark, data_dir, tmp_path):
     root = os.path.join(data_dir, "sf0.001")
     out = str(tmp_path / "snap")
     assert latest_version(spark, out) is None
-    snapshots.publish_snapshot(spark, root, out, "20261101T000000")
+    snapshots.load_snapshot(spark, root, out, "20261101T000000")
     assert latest_version(spark, out) == "20261101T000000"
     counts = {r.table_name: r.rows_written for r in snapshots.load_snapshot(spark, root).collect()}
     assert read_published(spark, out, "payment").count() == counts["payment"]
-    snapshots.publish_snapshot(spark, root, out, "20261101T000500")
+    snapshots.load_snapshot(spark, root, out, "20261101T000500")
     assert latest_version(spark, out) == "20261101T000500"
