@@ -166,12 +166,13 @@ def delete_catalog_rows(requests: DataFrame, t) -> DataFrame:
     forbidden (caller not staff), not_found, blocked, else deleted. A cinema takes
     its halls and managers along, a hall its seats, a showtime its seat inventory.
     Blocked is what a remaining showtime, inventory row or seat claim refers to.
+    Steps that several others read are checkpointed, so the session needs a checkpoint folder.
     Columns: seq, action, target_id, outcome, rows_removed.
     """
     r = _staffed(requests, t["app_user"]).select(
         "seq", "action", "staff", F.struct("ts", "seq").alias("at"),
         _target("delete", "cinema", "hall", "movie", "showtime"),
-    )
+    ).checkpoint()
 
     def asked(table: str) -> DataFrame:
         mine = r.where((F.col("action") == f"delete_{table}") & F.col("staff"))
@@ -184,7 +185,7 @@ def delete_catalog_rows(requests: DataFrame, t) -> DataFrame:
         .select(F.col("showtime_id").alias("id")).distinct()
     )
     at = r.schema["at"].dataType
-    showtime_gone = _removals(asked("showtime"), claimed.withColumn("gone", F.lit(None).cast(at)))
+    showtime_gone = _removals(asked("showtime"), claimed.withColumn("gone", F.lit(None).cast(at))).checkpoint()
     gone = showtime_gone.select(F.col("id").alias("showtime_id"), "gone")
     showtimes = t["showtime"].select(F.col("id").alias("showtime_id"), "movie_id", "hall_id").join(gone, "showtime_id", "left")
     movie_gone = _removals(asked("movie"), showtimes.select(F.col("movie_id").alias("id"), "gone"))
@@ -196,7 +197,8 @@ def delete_catalog_rows(requests: DataFrame, t) -> DataFrame:
     hall_references = (
         inventory.select("seat_id", "showtime_id").join(seats, "seat_id").select("id", "showtime_id").distinct()
         .join(gone, "showtime_id", "left").select("id", "gone")
-        .unionByName(showtimes.select(F.col("hall_id").alias("id"), "gone"))
+        .unionByName(showtimes.select(F.col("hall_id").alias("id"), "gone").join(halls, "id", "left_semi"))
+        .checkpoint()
     )
     own_gone = _removals(asked("hall"), hall_references)
     cinema_gone = _removals(
