@@ -3,10 +3,11 @@
 Every text is a sequence of 5-word shingles, each labelled with its occurrence.
 A band takes the three labels with the smallest hashes and hashes them in text
 order, so it agrees for texts that share them in the same order. Texts that
-agree in a band are candidates. Within a band value, each text is aligned only with
-the most central one, the text with most candidates, which in a group of edited copies is
-the one nearest to all. Aligned texts are linked if their common shingle
-sequence is at least 0.8 of both together; linked texts form classes.
+agree in a band are candidates. Two aligned texts are linked if their common shingle
+sequence is at least 0.8 of both together; linked texts form classes. Within a band
+value, each text is first aligned with the most central one, the text with most
+candidates, which in a group of edited copies is the one nearest to all. That joins
+most of a group. Then all candidates still in different classes are compared.
 """
 
 from __future__ import annotations
@@ -29,6 +30,8 @@ LABELS = 3
 _LINKS_PER_SLICE = 1000
 #: Up to so many keys of candidate texts are sent to every task.
 _BROADCAST_KEYS = 1_000_000
+#: Texts with a common band value meet in blocks of about so many texts and words.
+_BLOCK_TEXTS, _BLOCK_WORDS = 1000, 1_000_000
 
 
 def _labelled(hashes: np.ndarray, row: np.ndarray) -> np.ndarray:
@@ -65,7 +68,7 @@ def band_values(hashes: np.ndarray, row: np.ndarray, rows: int, bands: int = BAN
 
 
 def _sketches(texts: DataFrame) -> DataFrame:
-    """Per text its 16-bit word codes and band values (none without words)."""
+    """Per text its 16-bit word codes, their number, and band values (none without words)."""
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches):
@@ -78,30 +81,32 @@ def _sketches(texts: DataFrame) -> DataFrame:
             packed = [codes[a:b].tobytes() for a, b in zip(cuts, cuts[1:])]
             listed = [b.tolist() if p else [] for b, p in zip(bands, packed)]
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array(packed, pa.binary()), pa.array(listed, pa.list_(pa.int64()))],
-                ["text_key", "words", "bands"],
+                [batch.column(0), pa.array(packed, pa.binary()), pa.array(np.diff(cuts)), pa.array(listed, pa.list_(pa.int64()))],
+                ["text_key", "words", "n_words", "bands"],
             )
 
-    return texts.mapInArrow(run, "text_key long, words binary, bands array<long>")
+    return texts.mapInArrow(run, "text_key long, words binary, n_words long, bands array<long>")
 
 
-def similarity(a: bytes, b: bytes) -> float:
-    """Length of the common shingle sequence of two texts over that of both together.
+def _shingle_labels(packed: bytes) -> np.ndarray:
+    """The labelled shingles of a text's word codes, in text order."""
+    codes = np.frombuffer(packed, "<u2").astype(np.uint64)
+    n = max(len(codes) - 4, 1)
+    total = np.zeros(n, np.uint64)
+    for i in range(min(5, len(codes))):
+        total = mix(total * np.uint64(3) + codes[i : i + n])
+    return _labelled(total, np.zeros(n, np.int64))
+
+
+def similarity(a: np.ndarray, b: np.ndarray) -> float:
+    """Length of the common shingle sequence of two texts, given by their shingle labels, over that of both together.
 
     Only shingles whose positions differ by less than texts of the least accepted similarity allow are
     aligned. Labelled shingles are unique in a text, so their longest common
     sequence is the longest rising run of matched positions.
     """
-    labels = []
-    for packed in (a, b):
-        codes = np.frombuffer(packed, "<u2").astype(np.uint64)
-        n = max(len(codes) - 4, 1)
-        total = np.zeros(n, np.uint64)
-        for i in range(min(5, len(codes))):
-            total = mix(total * np.uint64(3) + codes[i : i + n])
-        labels.append(_labelled(total, np.zeros(n, np.int64)))
-    both = len(labels[0]) + len(labels[1])
-    _, i, j = np.intersect1d(*labels, assume_unique=True, return_indices=True)
+    both = len(a) + len(b)
+    _, i, j = np.intersect1d(a, b, assume_unique=True, return_indices=True)
     near = np.abs(i - j) <= both * (1 - SIMILARITY) / (1 + SIMILARITY) + 1
     j = j[near][np.argsort(i[near])]
     common = len(j)
@@ -115,8 +120,8 @@ def similarity(a: bytes, b: bytes) -> float:
 
 
 def _candidates(texts: DataFrame) -> DataFrame:
-    """Pairs of a text and the most central text of one of its band values."""
-    bands = texts.select("text_key", F.explode("bands").alias("value")).withColumn("band", F.col("value").cast("string"))
+    """Texts with each band value they share, and the most central text that has it too."""
+    bands = texts.select("text_key", "n_words", F.explode("bands").alias("value")).withColumn("band", F.col("value").cast("string"))
     sizes = bands.groupBy("band").agg(F.count("*").alias("size")).where("size > 1")
     total = bands.count()
     shared = stored(
@@ -130,10 +135,18 @@ def _candidates(texts: DataFrame) -> DataFrame:
     )
     return (
         join_frequent(shared.drop("size"), centres, "band", "size", total, F.col("text_key"))
-        .where("text_key != centre").select("text_key", "centre").distinct()
+        .where("text_key != centre").select("text_key", "n_words", "band", "centre")
     )
 
 
+def _words_of(texts: DataFrame, keys: DataFrame) -> DataFrame:
+    """Word codes of at least the texts with these keys. Most texts have no candidate:
+    where the others are few enough, the rest is dropped before it is shuffled."""
+    words = texts.select("text_key", "words")
+    wanted = keys.distinct()
+    return words.join(F.broadcast(wanted), "text_key", "left_semi") if wanted.count() <= _BROADCAST_KEYS else words
+
+
 def _links(texts: DataFrame, pairs: DataFrame) -> DataFrame:
     """The pairs that alignment confirms. A centre with many pairs is copied, once
     for each thousand, so that no task gets them all."""
@@ -142,11 +155,7 @@ def _links(texts: DataFrame, pairs: DataFrame) -> DataFrame:
     dealt = join_frequent(
         pairs.withColumn("name", F.col("centre").cast("string")), sizes, "name", "pairs", pairs.count(), F.col("text_key")
     ).withColumn("slice", F.pmod(F.xxhash64("text_key"), slices))
-    words = texts.select("text_key", "words")
-    # Most texts have no candidate. Where the others are few enough, drop the rest before the joins.
-    wanted = pairs.select("text_key").union(pairs.select("centre")).distinct()
-    if wanted.count() <= _BROADCAST_KEYS:
-        words = words.join(F.broadcast(wanted), "text_key", "left_semi")
+    words = _words_of(texts, pairs.select("text_key").union(pairs.select("centre")))
     centres = (
         sizes.select(F.col("name").cast("long").alias("centre"), F.explode(F.sequence(F.lit(0), slices - 1)).alias("slice"))
         .join(words.select(F.col("text_key").alias("centre"), F.col("words").alias("centre_words")), "centre")
@@ -158,12 +167,78 @@ def _links(texts: DataFrame, pairs: DataFrame) -> DataFrame:
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             words, centres = batch.column(2).to_pylist(), batch.column(3).to_pylist()
-            alike = pa.array([similarity(a, b) >= SIMILARITY for a, b in zip(words, centres)], pa.bool_())
+            labels = ((_shingle_labels(a), _shingle_labels(b)) for a, b in zip(words, centres))
+            alike = pa.array([similarity(a, b) >= SIMILARITY for a, b in labels], pa.bool_())
             yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1)], ["u", "v"]).filter(alike)
 
     return joined.mapInArrow(run, "u long, v long")
 
 
+def joining_pairs(labels: list[np.ndarray], group: np.ndarray, block: np.ndarray, within: bool) -> list[tuple[int, int]]:
+    """Similar texts of different groups, one pair for each two groups that they join.
+
+    Compares texts of one block if ``within``, else of different blocks. Texts are only
+    aligned if they have enough labels in common, in whatever order.
+    """
+    order = np.argsort([len(x) for x in labels], kind="stable")
+    labels, block = [labels[i] for i in order], block[order]
+    group = np.unique(group[order], return_inverse=True)[1]
+    size = np.array([len(x) for x in labels])
+    start = np.concatenate([[0], np.cumsum(size)])
+    distinct, ids = np.unique(np.concatenate(labels), return_inverse=True)
+    marked = np.zeros(len(distinct), bool)
+    largest = group == np.bincount(group).argmax()
+    found = []
+    # Of two texts in different groups, one at least is outside the largest.
+    for i in np.flatnonzero(~largest):
+        lo, hi = np.searchsorted(size, [np.floor(size[i] * SIMILARITY), np.ceil(size[i] / SIMILARITY) + 1])
+        marked[ids[start[i] : start[i + 1]]] = True
+        common = np.add.reduceat(marked[ids[start[lo] : start[hi]]], start[lo:hi] - start[lo], dtype=np.int64)
+        marked[ids[start[i] : start[i + 1]]] = False
+        near = common >= SIMILARITY * (size[lo:hi] + size[i] - common)
+        for j in lo + np.flatnonzero(near & ((block[lo:hi] == block[i]) == within)):
+            if group[i] != group[j] and similarity(labels[i], labels[j]) >= SIMILARITY:
+                found.append((int(order[i]), int(order[j])))
+                group[group == group[j]] = group[i]
+    return found
+
+
+def _remaining_links(texts: DataFrame, candidates: DataFrame, grouped: DataFrame) -> DataFrame:
+    """Links that join texts of different classes which share a band value.
+
+    Texts with a frequent band value are dealt into blocks, and every two blocks meet in a
+    group of their own, so that no task gets all of them.
+    """
+    placed = stored(
+        candidates.join(grouped, F.col("text_key") == F.col("u"), "left")
+        .select("text_key", "n_words", "band", F.coalesce("v", "text_key").alias("class")),
+        "placed-candidates",
+    )
+    blocks = F.ceil(F.greatest(F.count("*") / _BLOCK_TEXTS, F.sum("n_words") / _BLOCK_WORDS)).cast("int")
+    divided = (
+        placed.groupBy("band").agg(F.count("*").alias("size"), blocks.alias("blocks"), F.min("class").alias("a"), F.max("class").alias("b"))
+        .where("a != b").select("band", "size", "blocks")
+    )
+    apart = stored(
+        join_frequent(placed, divided, "band", "size", placed.count(), F.col("text_key")).where("size is not null"), "divided-bands"
+    )
+    own, other = F.pmod(F.xxhash64("text_key"), F.col("blocks")).cast("int"), F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
+    dealt = apart.select("text_key", "band", "class", own.alias("block"), other.alias("other")).select(
+        "text_key", "band", "class", "block", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high")
+    )
+
+    def run(table: pa.Table) -> pa.Table:
+        keys = table["text_key"].to_numpy()
+        labels = [_shingle_labels(x) for x in table["words"].to_pylist()]
+        within = table["low"][0] == table["high"][0]
+        pairs = joining_pairs(labels, table["class"].to_numpy(), table["block"].to_numpy(), within)
+        u, v = np.array(pairs, np.int64).reshape(-1, 2).T
+        return pa.table({"u": keys[u], "v": keys[v]})
+
+    words = _words_of(texts, apart.select("text_key"))
+    return dealt.join(words, "text_key").groupBy("band", "low", "high").applyInArrow(run, "u long, v long")
+
+
 def _towards_least(edges: DataFrame) -> DataFrame:
     """Edges (u, v) with the least of u and its neighbours in ``least``."""
     least = edges.groupBy(F.col("u").cast("string").alias("name")).agg(
@@ -209,8 +284,9 @@ def classes(docs: DataFrame) -> DataFrame:
     text = F.coalesce("text", F.lit(""))
     keyed = docs.select("doc_id", F.xxhash64(text).alias("text_key"), text.alias("text"))
     texts = stored(_sketches(keyed.select("text_key", "text")).dropDuplicates(["text_key"]), "text-sketches")
-    links = _links(texts, stored(_candidates(texts), "candidates"))
-    grouped = components(links)
+    candidates = stored(_candidates(texts), "candidates")
+    central = components(_links(texts, stored(candidates.select("text_key", "centre").distinct(), "central-pairs")))
+    grouped = components(central.unionByName(_remaining_links(texts, candidates, central)))
     single = keyed.groupBy("text_key").agg(F.min("doc_id").alias("first"), F.count("*").alias("copies"))
     rooted = single.join(grouped, F.col("text_key") == F.col("u"), "left").select(
         F.col("text_key").cast("string").alias("text_name"), "first", "copies",

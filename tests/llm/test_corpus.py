@@ -38,6 +38,27 @@ def test_near_duplicates_form_one_class(family):
     assert near_dedup.classes(family.limit(0)).count() == 0
 
 
+@pytest.mark.parametrize("block", [1000, 16])
+def test_near_duplicates_lose_no_link_in_a_group_of_edits(spark, monkeypatch, block):
+    monkeypatch.setattr(near_dedup, "_BLOCK_TEXTS", block)
+    draw, copies = random.Random(25), []
+    for _ in range(60):
+        copy = words(1, 150).split()
+        for at in draw.sample(range(150), draw.randint(2, 6)):
+            copy[at] = f"changed{draw.randrange(10**6)}"
+        copies.append(copy)
+    runs = [[tuple(c[i : i + 5]) for i in range(146)] for c in copies]
+    least = list(range(60))
+    for i in range(60):
+        for j in range(i):
+            common = sum(a == b for a, b in zip(runs[i], runs[j]))
+            if common >= 0.8 * (292 - common):
+                a, b = sorted((least[i], least[j]))
+                least = [a if x == b else x for x in least]
+    docs = spark.createDataFrame([(i, " ".join(c)) for i, c in enumerate(copies)], "doc_id long, text string")
+    assert {r.doc_id: r.class_id for r in near_dedup.classes(docs).collect()} == dict(enumerate(least))
+
+
 def test_components_join_long_chains(spark):
     links = spark.createDataFrame([(i, i + 1) for i in range(60)] + [(100, 101), (101, 101)], "u long, v long")
     found = {r.u: r.v for r in near_dedup.components(links).collect()}
