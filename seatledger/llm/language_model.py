@@ -6,9 +6,9 @@ class of the next token from the classes before it, then the token from its clas
     log P(token | before) = log P(class | attention over before) + log P(token | class)
 
 Windows overlap by half: each scores its newer half once, and sees the older half
-too. Training is spread over tasks: each trains a copy of the model on its share of
-excerpts, and the copies are averaged, round by round. A plain word model with
-counts over the whole training corpus gives a baseline.
+too. Training covers every token of the training texts and is spread over tasks: each
+trains a copy of the model on its share of texts, and the copies are averaged, round by
+round. A plain word model with counts over the whole training corpus gives a baseline.
 """
 
 from __future__ import annotations
@@ -32,8 +32,6 @@ CLASSES = 64
 WIDTH = 16
 #: Tokens that a window scores; it sees as many before them.
 STEP = 16
-#: A training text gives one excerpt for each started run of so many characters.
-EXCERPT_EVERY, EXCERPT_CHARS = 16384, 160
 ROUNDS = 3
 #: So many previous tokens tell the classes of tokens apart.
 CONTEXTS = 256
@@ -182,47 +180,55 @@ def fit(weights: dict[str, np.ndarray], classes: np.ndarray, ids: list[np.ndarra
     return weights
 
 
-def _excerpts(docs: DataFrame, ranks: str) -> DataFrame:
-    """Token ids of excerpts of every text, at places that a hash of the text chooses."""
+def _encoded(batches: Iterable[pa.RecordBatch], ranks: str) -> Iterator[list[np.ndarray]]:
+    """Token ids of whole texts, about a megabyte of text at a time."""
+    encoding = _encoding(ranks)
+    for batch in text_slices(batches, limit=1 << 20):
+        texts = batch.column(batch.schema.get_field_index("text")).to_pylist()
+        yield [encoding.encode_to_numpy(t, disallowed_special=()).astype(np.int64) for t in texts]
+
+
+def _token_counts(docs: DataFrame, ranks: str, tokens: int) -> np.ndarray:
+    """How often each token occurs in all texts."""
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoding = _encoding(ranks)
-        for batch in text_slices(batches):
-            found = []
-            for text, key in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
-                for lo in range(0, max(len(text), 1), EXCERPT_EVERY):
-                    spare = max(min(len(text) - lo, EXCERPT_EVERY) - EXCERPT_CHARS, 0)
-                    at = lo + (key + lo) % (spare + 1)
-                    found.append(encoding.encode_ordinary(text[at : at + EXCERPT_CHARS]))
-            yield pa.RecordBatch.from_arrays([pa.array(found, pa.list_(pa.int32()))], ["ids"])
+        total = np.zeros(tokens + 1, np.int64)
+        for ids in _encoded(batches, ranks):
+            total += np.bincount(np.concatenate(ids), minlength=tokens + 1)
+        found = np.flatnonzero(total)
+        yield pa.RecordBatch.from_arrays([pa.array(found), pa.array(total[found])], ["token", "n"])
 
-    text = F.coalesce("text", F.lit(""))
-    return docs.select(text.alias("text"), F.xxhash64(text).alias("key")).mapInArrow(run, "ids array<int>")
+    rows = docs.select("text").mapInArrow(run, "token long, n long").groupBy("token").agg(F.sum("n").alias("n")).toArrow()
+    seen = np.zeros(tokens + 1)
+    seen[rows["token"].to_numpy()] = rows["n"].to_numpy()
+    return seen
 
 
-def _classes(excerpts: DataFrame, tokens: int) -> tuple[np.ndarray, np.ndarray]:
+def _classes(docs: DataFrame, ranks: str, tokens: int) -> tuple[np.ndarray, np.ndarray]:
     """Group tokens by what comes before them (k-means), and log P(token | class).
 
-    Gathers at most one count per token and frequent previous token.
+    Counts all tokens of all texts. Gathers at most one count per token and frequent
+    previous token.
     """
-    pairs = F.transform(
-        F.sequence(F.lit(1), F.size("ids") - 1), lambda i: F.struct(F.get("ids", i - 1).alias("a"), F.get("ids", i).alias("b"))
-    )
-    counts = excerpts.where(F.size("ids") > 1).select(F.explode(pairs).alias("p")).groupBy("p.a", "p.b").count()
-    counts = stored(counts, "token-pairs")
-    often = counts.groupBy("a").agg(F.sum("count").alias("n")).orderBy(F.desc("n"), "a").limit(CONTEXTS)
-    column = {r.a: i for i, r in enumerate(often.collect())}
-    seen = np.zeros(tokens + 1)
-    for r in counts.groupBy("b").agg(F.sum("count").alias("n")).collect():
-        seen[r.b] = r.n
+    seen = _token_counts(docs, ranks, tokens)
     known = np.flatnonzero(seen)
+    column = np.full(tokens + 1, -1)
+    often = np.argsort(-seen, kind="stable")[: min(CONTEXTS, len(known))]
+    column[often] = np.arange(len(often))
+
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for ids in _encoded(batches, ranks):
+            before = np.concatenate([column[i[:-1]] for i in ids])
+            after = np.concatenate([i[1:] for i in ids])
+            pairs, n = np.unique((before * (tokens + 1) + after)[before >= 0], return_counts=True)
+            yield pa.RecordBatch.from_arrays([pa.array(pairs), pa.array(n)], ["pair", "n"])
+
+    rows = docs.select("text").mapInArrow(run, "pair long, n long").groupBy("pair").agg(F.sum("n").alias("n")).toArrow()
+    before, after = np.divmod(rows["pair"].to_numpy(), tokens + 1)
     place = np.zeros(tokens + 1, np.int64)
     place[known] = np.arange(len(known))
     table = np.zeros((len(known), CONTEXTS), np.float32)
-    rows = counts.join(F.broadcast(often.select("a")), "a").select("a", "b", "count").toArrow()
-    if len(rows):
-        a = np.array([column[x] for x in rows["a"].to_pylist()])
-        table[place[rows["b"].to_numpy()], a] = rows["count"].to_numpy()
+    table[place[after], before] = rows["n"].to_numpy()
     table = np.sqrt(table / np.maximum(seen[known], 1)[:, None]).astype(np.float32)
     groups = min(CLASSES - 1, max(len(known), 1))
     centres = table[np.argsort(-seen[known], kind="stable")[:groups]].copy()
@@ -240,15 +246,15 @@ def _classes(excerpts: DataFrame, tokens: int) -> tuple[np.ndarray, np.ndarray]:
 
 
 def train(docs: DataFrame, ranks: str) -> Model:
-    """Train on excerpts of all documents given; ``ranks`` is a rank file's text.
+    """Train on the whole texts of all documents given; ``ranks`` is a rank file's text.
 
-    Every task trains on its share of the excerpts, a third of them in each round,
+    Every task trains on its share of the texts, a third of them in each round,
     and only the averages of the weights, some thousand numbers, are kept between
     rounds. Without documents the model keeps its first, random weights.
     """
-    excerpts = stored(_excerpts(docs, ranks), "excerpts")
+    texts = docs.select(F.coalesce("text", F.lit("")).alias("text"))
     tokens = len(_encoding(ranks)._mergeable_ranks)
-    classes, within = _classes(excerpts, tokens)
+    classes, within = _classes(texts, ranks, tokens)
     weights = new_weights()
     names = list(weights)
     for turn in range(ROUNDS):
@@ -256,20 +262,18 @@ def train(docs: DataFrame, ranks: str) -> Model:
 
         def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             local, count = start, 0
-            for batch in batches:
-                ids = [np.array(i, np.int64) for i in batch.column(0).to_pylist()]
-                if ids:
-                    local, count = fit(local, classes, ids, rate), count + len(ids)
+            for ids in _encoded(batches, ranks):
+                local, count = fit(local, classes, ids, rate), count + sum(len(i) + 1 for i in ids)
             if count:
                 flat = np.concatenate([local[k].ravel() for k in names]).astype(np.float64) * count
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(np.arange(len(flat))), pa.array(flat), pa.array([count] * len(flat), pa.int64())],
-                    ["place", "total", "excerpts"],
+                    ["place", "total", "tokens"],
                 )
 
-        share = excerpts.where(F.pmod(F.xxhash64("ids"), F.lit(ROUNDS)) == turn)
-        sums = share.mapInArrow(run, "place long, total double, excerpts long").groupBy("place").agg(
-            (F.sum("total") / F.sum("excerpts")).alias("mean")
+        share = texts.where(F.pmod(F.xxhash64("text"), F.lit(ROUNDS)) == turn)
+        sums = share.mapInArrow(run, "place long, total double, tokens long").groupBy("place").agg(
+            (F.sum("total") / F.sum("tokens")).alias("mean")
         ).toArrow().sort_by("place")
         if len(sums):
             flat, at, weights = sums["mean"].to_numpy(), 0, {}

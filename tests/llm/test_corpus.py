@@ -4,6 +4,7 @@ import math
 import os
 import random
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -126,6 +127,15 @@ def test_language_model_learns_and_counts_words(spark):
     assert sum(held_out) / len(held_out) > rows[901].score / rows[901].n_tokens + 1
 
 
+def test_language_model_learns_tokens_from_all_of_a_long_text(spark):
+    text = words(5, 2000)
+    ranks = language_model.read_definition(RANKS)
+    model = language_model.train(spark.createDataFrame([(text,)], "text string"), ranks)
+    seen = np.unique(language_model._encoding(ranks).encode_ordinary(text))
+    never = np.setdiff1d(np.arange(len(model.within) - 1), seen)
+    assert model.within[seen].min() > model.within[never].max()
+
+
 def test_pipeline_stages_keep_columns_and_clean_documents(spark, family, tmp_path):
     family.select("doc_id", F.lit(1).alias("quality")).write.parquet(f"{tmp_path}/labels.parquet")
     docs = family.withColumn("kept", F.lit("k")).withColumn("secrets", F.lit("s")).withColumn("copy", F.lit("c"))
