@@ -9,14 +9,17 @@ from pyspark.sql import functions as F
 
 from seatledger.llm import (
     bpe,
+    filter_audit,
     fingerprints,
     language_model,
     mixing,
     near_dedup,
     quality,
+    repeated_text,
     secret_scan,
     token_counts,
     token_files,
+    vector_codes,
     warc,
 )
 from seatledger.llm.storage import shared_folder
@@ -120,3 +123,19 @@ def language_model_scores(spark: SparkSession, root: str, ranks: str | None = No
     ranks = ranks or tokenizer_path("byte_bpe_50k.tiktoken")
     held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 1
     return language_model.score(read(spark, root, "documents"), held_out, ranks)
+
+
+def vector_compression(spark: SparkSession, root: str) -> DataFrame:
+    """Eight-byte codes of all embeddings, with their errors."""
+    return vector_codes.compress(read(spark, root, "embeddings"))
+
+
+def repeated_passages(spark: SparkSession, root: str) -> DataFrame:
+    """What is left of all documents without passages of 400 bytes that occur more than once."""
+    return repeated_text.summarize(read(spark, root, "documents"))
+
+
+def filter_interactions(spark: SparkSession, root: str) -> DataFrame:
+    """What five document filters remove from each source, in every order they could run in."""
+    failures = filter_audit.document_failures(read(spark, root, "documents"), read(spark, root, "labels"))
+    return filter_audit.interactions(failures)
