@@ -9,6 +9,7 @@ id (gaps are fine, as with a database sequence), so a rerun after a lost task
 or a stopped job produces the same ids.
 """
 
+from functools import reduce
 from typing import Any, Iterator, Tuple
 
 import datetime as dt
@@ -20,6 +21,7 @@ from pyspark.sql import functions as F
 from seatledger.functions.codes import ticket_codes
 from seatledger.operators.folds import ordered_fold
 from seatledger.operators.seats import seat_request_summary
+from seatledger.session import cut_lineage
 from seatledger.sources.tables import claims
 
 BOOKING_HOLD = dt.timedelta(minutes=10)
@@ -34,73 +36,57 @@ def max_id(frame: DataFrame, column: str = "id") -> int:
 # ---------------------------------------------------------------- create
 
 
-def _take_seats(key: Tuple[Any, ...], batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Fold one showtime's contested requests: all seats free -> created, else rejected."""
-    taken: set[int] = set()
-    for batch in batches:
-        outcomes = []
-        for ids in batch["showtime_seat_ids"]:
-            wanted = [int(i) for i in ids]
-            if any(i in taken for i in wanted):
-                outcomes.append("already_booked")
-            else:
-                taken.update(wanted)
-                outcomes.append("created")
-        yield pd.DataFrame({"seq": batch["seq"].to_numpy(), "outcome": outcomes})
+def settle_claims(wanted: DataFrame) -> DataFrame:
+    """Requests (seq) that get all their seats when earlier ones come first.
 
-
-def create_bookings(book_requests: DataFrame, app_user: DataFrame, showtime_seat: DataFrame) -> DataFrame:
+    ``wanted``: seq, ts and ssid, one row per request and seat. A request that is the
+    earliest on all of its seats gets them, whatever else happens; those that want
+    one of these seats too are then out, and the rest is settled in further rounds. So
+    the busiest showtime's requests are spread over all tasks. A seat wanted in long
+    chains of overlapping requests takes more rounds, each with fewer rows.
+    """
+    left, settled = cut_lineage(wanted), []
+    while not settled or not left.isEmpty():
+        first = left.groupBy("ssid").agg(F.min(F.struct("ts", "seq")).alias("first"))
+        got = left.join(first, "ssid").groupBy("seq").agg(F.every(F.col("first.seq") == F.col("seq")).alias("all"))
+        settled.append(cut_lineage(got.where("all").select("seq")))
+        taken = left.join(settled[-1], "seq", "left_semi").select("ssid").distinct()
+        out = left.join(taken, "ssid", "left_semi").select("seq").distinct()
+        left = cut_lineage(left.join(out, "seq", "left_anti"))
+    return reduce(DataFrame.unionByName, settled)
+
+
+def create_bookings(
+    book_requests: DataFrame, app_user: DataFrame, showtime_seat: DataFrame, booking: DataFrame
+) -> DataFrame:
     """Outcome of every booking request, applied in arrival order, all seats or none.
 
-    Requests that fail against the snapshot (unknown user, seats not found,
-    seats already booked) are settled first and take nothing. A remaining
-    request whose seats no other remaining request wants is created outright.
-    Only requests that share a seat with another are folded per showtime.
+    Requests that fail against the snapshot (unknown user, seats not found, a seat
+    that is booked or has an active claim) are settled first and take nothing. The
+    others compete for their seats, see ``settle_claims``.
 
     Columns: seq, outcome, total_price, showtime_seat_ids (null unless created),
     plus user_id, ts and showtime_id for building the new rows.
     """
     users = app_user.select(F.col("id").alias("user_id"), F.lit(True).alias("_known"))
-    s = seat_request_summary(book_requests, showtime_seat).join(users, "user_id", "left")
-    pre = (
+    s = cut_lineage(seat_request_summary(book_requests, showtime_seat).join(users, "user_id", "left"))
+    wanted = s.select("seq", "ts", F.explode("showtime_seat_ids").alias("ssid"))
+    claimed = (
+        claims(booking).where(F.col("claim_status") == "active").select(F.col("showtime_seat_id").alias("ssid"))
+        .join(wanted.select("ssid").distinct(), "ssid", "left_semi")
+    )
+    blocked = wanted.join(claimed, "ssid", "left_semi").select("seq").distinct().withColumn("_blocked", F.lit(True))
+    s = s.join(blocked, "seq", "left").withColumn(
+        "_pre",
         F.when(F.col("user_id").isNull() | F.col("_known").isNull(), F.lit("unknown_user"))
         .when(F.col("n_matched") < F.col("n_listed"), F.lit("seats_not_found"))
-        .when(F.size("booked_seat_ids") > 0, F.lit("already_booked"))
-    )
-    s = s.withColumn("_pre", pre).drop("_known")
-    open_ = s.where(F.col("_pre").isNull())
-    per_seat = (
-        open_.select("seq", F.explode("showtime_seat_ids").alias("ssid"))
-        .groupBy("ssid")
-        .agg(F.count(F.lit(1)).alias("_wanted"))
-        .where(F.col("_wanted") > 1)
-    )
-    contested_seqs = (
-        open_.select("seq", F.explode("showtime_seat_ids").alias("ssid"))
-        .join(per_seat, "ssid", "left_semi")
-        .select("seq")
-        .distinct()
-        .withColumn("_contested", F.lit(True))
-    )
-    open_ = open_.join(contested_seqs, "seq", "left")
-    folded = ordered_fold(
-        open_.where(F.col("_contested")).select("showtime_id", "ts", "seq", "showtime_seat_ids"),
-        ["showtime_id"],
-        _take_seats,
-        "seq long, outcome string",
-    )
-    judged = (
-        s.join(folded, "seq", "left")
-        .join(contested_seqs, "seq", "left")
-        .withColumn(
-            "outcome",
-            F.coalesce(
-                F.col("_pre"),
-                F.when(F.col("_contested").isNull(), F.lit("created")),
-                F.col("outcome"),
-            ),
-        )
+        .when((F.size("booked_seat_ids") > 0) | F.col("_blocked"), F.lit("already_booked"))
+        .when(F.size("showtime_seat_ids") == 0, F.lit("created")),
     )
+    open_ = s.where(F.col("_pre").isNull()).select("seq", "ts", F.explode("showtime_seat_ids").alias("ssid"))
+    won = settle_claims(open_).withColumn("_won", F.lit(True))
+    outcome = F.coalesce("_pre", F.when(F.col("_won"), F.lit("created")).otherwise(F.lit("already_booked")))
+    judged = s.join(won, "seq", "left").withColumn("outcome", outcome)
     created = F.col("outcome") == "created"
     return judged.select(
         "seq",

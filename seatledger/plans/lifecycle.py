@@ -30,7 +30,10 @@ def create_bookings(spark: SparkSession, root: str, out_root: str | None = None,
     t = snapshot(spark, root)
     out_root = out_root or shared_folder(spark, "create-bookings")
     out = settled(
-        bookings.create_bookings(well_formed(t["api_request"], "book"), t["app_user"], t["showtime_seat"]), out_root
+        bookings.create_bookings(
+            well_formed(t["api_request"], "book"), t["app_user"], t["showtime_seat"], t["booking"]
+        ),
+        out_root,
     )
     claim_ids = bookings.max_id(claims(t["booking"]), "claim_id")
     stride = max(1, out.agg(F.max(F.size("showtime_seat_ids")).alias("m")).first()["m"] or 1)
@@ -106,6 +109,8 @@ def apply_payments(
 
 def _with_tickets(ticket: DataFrame, claim_rows: DataFrame, secret: str | None) -> DataFrame:
     """The ticket table with new tickets for claims (booking_seat_id, issued_at)."""
+    if claim_rows.isEmpty():
+        return ticket
     secret = secret or secret_of(ticket)
     return ticket.unionByName(bookings.issue_tickets(claim_rows, ticket, secret, bookings.max_id(ticket)))
 

@@ -83,20 +83,8 @@ def first_claim_wins(spark: SparkSession, root: str) -> DataFrame:
 
 
 def current_seat_prices(t) -> DataFrame:
-    """Price per seat type as last set: the snapshot price of the latest showtime.
-
-    The extract has no seat-type price table, so the current price of a type is
-    read from the inventory of the latest-starting showtime that has seats of
-    that type (ties broken by the higher inventory id).
-    """
-    rows = (
-        t["showtime_seat"].select("showtime_id", "seat_id", "price_snapshot", F.col("id").alias("_ssid"))
-        .join(t["seat"].select(F.col("id").alias("seat_id"), "seat_type_id"), "seat_id")
-        .join(t["showtime"].select(F.col("id").alias("showtime_id"), "starts_at"), "showtime_id")
-    )
-    return rows.groupBy("seat_type_id").agg(
-        F.max_by("price_snapshot", F.struct("starts_at", "_ssid")).alias("price")
-    )
+    """Price per seat type, as new showtimes copy it: seat_type_id, price."""
+    return t["seat_type"].select(F.col("id").alias("seat_type_id"), "price")
 
 
 def generate_seat_inventory(

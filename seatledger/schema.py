@@ -118,9 +118,21 @@ SCHEMAS: dict[str, T.StructType] = {
     ),
 }
 
+# The tables of a snapshot version: the database extract and the log of requests made against it.
 TABLES: tuple[str, ...] = tuple(SCHEMAS)
 EXTRACT_TABLES: tuple[str, ...] = tuple(n for n in SCHEMAS if n != "api_request")
 
+# Kept beside the snapshots: the price list, the payment provider's reports, and
+# payments for bookings that were only requested in the log.
+SCHEMAS |= {
+    "seat_type": _struct(("id", ID), ("name", STR), ("price", MONEY)),
+    "payment_event": _struct(("id", ID), ("payment_id", ID), ("status", STR), ("occurred_at", TS)),
+    "checkout": _struct(
+        ("seq", ID), ("ts", TS), ("user_id", ID), ("book_seq", ID), ("idempotency_key", STR), ("approved", BOOL),
+        ("provider_ref", STR),
+    ),
+}
+
 # Status and role values of the operational schema's check constraints.
 ROLES = ("customer", "theater_manager", "admin")
 STAFF_ROLES = ("admin", "theater_manager")

@@ -11,7 +11,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 _RUNTIME_CONF = {
     "spark.sql.session.timeZone": "UTC",
@@ -49,6 +49,12 @@ def require_checkpoint_dir(spark: SparkSession) -> str:
     return folder
 
 
+def cut_lineage(frame: DataFrame) -> DataFrame:
+    """Write a frame of a looping job to the checkpoint folder and go on from there."""
+    shared_folder(frame.sparkSession, "lineage")
+    return frame.checkpoint()
+
+
 def shared_folder(spark: SparkSession, name: str) -> str:
     """A new folder's path under the cluster's checkpoint folder.
 

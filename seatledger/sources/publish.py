@@ -34,6 +34,10 @@ MANIFEST_SCHEMA = T.StructType(
 )
 
 
+class ConcurrentPublish(RuntimeError):
+    """Another job published a version under the same folder in the meantime."""
+
+
 def manifest_path(root: str) -> str:
     return f"{root.rstrip('/')}/_manifest"
 
@@ -56,8 +60,9 @@ def publish(
 
     Every attempt writes to a folder of its own, so a rerun leaves files alone that
     readers have open. Tables that are not given stay as the version before has
-    them. ``partition_by`` optionally names partition columns per table. Returns
-    the version string.
+    them; if another job has published meanwhile, this one fails instead of undoing
+    its changes. ``partition_by`` optionally names partition columns per table.
+    Returns the version string.
     """
     partition_by = partition_by or {}
     before = _newest(spark, root)
@@ -66,6 +71,9 @@ def publish(
     for name, frame in tables.items():
         places[name] = f"{folder}/{name}.parquet"
         frame.write.partitionBy(*partition_by.get(name, [])).parquet(places[name])
+    now = _newest(spark, root)
+    if now != before:
+        raise ConcurrentPublish(f"version {now.version} was published under {root} while {version} was being written")
     marker = spark.createDataFrame([(version, places, dt.datetime.now(dt.timezone.utc))], MANIFEST_SCHEMA)
     marker.coalesce(1).write.mode("append").parquet(manifest_path(root))
     return version
@@ -84,6 +92,13 @@ def _newest(spark: SparkSession, root: str, version: str | None = None) -> Row |
     return manifest.orderBy(F.desc("published_at")).first()
 
 
+def published_tables(spark: SparkSession, root: str) -> dict[str, DataFrame]:
+    """All tables of the newest version under ``root``, by name; none where nothing is published."""
+    entry = _newest(spark, root)
+    readers = {name: spark.read.schema(SCHEMAS[name]) if name in SCHEMAS else spark.read for name in entry.tables} if entry else {}
+    return {name: reader.parquet(entry.tables[name]) for name, reader in readers.items()}
+
+
 def latest_version(spark: SparkSession, root: str) -> str | None:
     """The version published last, or None when nothing is published yet."""
     entry = _newest(spark, root)

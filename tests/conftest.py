@@ -5,7 +5,7 @@ import duckdb
 import pytest
 from pyspark.sql import SparkSession
 
-from seatledger.schema import TABLES
+from seatledger.schema import SCHEMAS
 
 
 @pytest.fixture(scope="session")
@@ -45,7 +45,7 @@ def sf01(data_dir):
 def duck_for(root):
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
-    for name in TABLES:
+    for name in SCHEMAS:
         path = os.path.join(root, f"{name}.parquet")
         if os.path.exists(path):
             con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")

@@ -30,7 +30,11 @@ def create_bookings(con):
         "SELECT id, showtime_id, seat_id, status, price_snapshot FROM showtime_seat"
     ).fetchall():
         seats.setdefault((st, seat), []).append((ssid, status, price))
-    taken = set()
+    taken = {
+        c["showtime_seat_id"]
+        for (seats_,) in con.execute("SELECT booking_seats FROM booking").fetchall() for c in seats_ or []
+        if c and c["status"] == "active"
+    }
     out = {}
     for r in requests(con, "book"):
         ids = r["seat_ids"] or []

@@ -39,10 +39,13 @@ def test_wait_quantiles_of_small_and_large_groups(spark):
             assert below - 0.01 <= q <= upto + 0.01, (n, q, value)
 
 
-def test_payment_steps_judge_only_stored_statuses(spark):
+def test_payment_steps_follow_the_reported_history(spark):
     day = [MIDNIGHT + dt.timedelta(days=i) for i in range(3)]
-    rows = [(1, "succeeded", day[0]), (1, "refunded", day[1]), (1, "processing", day[2]), (2, "refunded", day[0])]
-    frame = spark.createDataFrame(rows + rows[:1], "id long, status string, created_at timestamp")
+    rows = [
+        (1, 1, "succeeded", day[0]), (2, 1, "refunded", day[0]), (3, 1, "processing", day[2]), (4, 2, "refunded", day[0]),
+        (5, 1, "refunded", day[1]),
+    ]
+    frame = spark.createDataFrame(rows + rows[:1], "id long, payment_id long, status string, occurred_at timestamp")
     steps = quality.audit_payment_transitions(quality.payment_history(frame)).collect()
     assert {(r.payment_id, r.to_status): r.legal for r in steps} == {
         (1, "succeeded"): True, (1, "refunded"): True, (1, "processing"): False, (2, "refunded"): True,

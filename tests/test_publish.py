@@ -24,15 +24,10 @@ def test_bookings_and_payments_keep_keys_unique(spark, data_dir, tmp_path):
     lifecycle.create_bookings(spark, root, out, "v1")
     after = _snapshot_after(spark, root, out, "v1", ["booking", "showtime_seat"])
     assert quality.check_unique(after).count() == dup_before
-    # Booking checks the seat's stored status, so the only seats that can end up
-    # claimed twice are those whose status already disagreed with an active claim.
     new_doubles = quality.audit_double_booking(after["booking"]).select("showtime_seat_id").subtract(
         quality.audit_double_booking(before["booking"]).select("showtime_seat_id")
     )
-    inconsistent = quality.audit_booking_state(before).where(F.col("rule") == "seat_status").select(
-        F.col("row_id").alias("showtime_seat_id")
-    )
-    assert new_doubles.subtract(inconsistent).count() == 0
+    assert new_doubles.count() == 0
     created = lifecycle.create_bookings(spark, root).where(F.col("outcome") == "created").count()
     assert after["booking"].count() == before["booking"].count() + created
 
