@@ -364,41 +364,35 @@ def _pay_step(key: Tuple[Any, ...], batches: Iterator[pd.DataFrame]) -> Iterator
         )
 
 
-def link_groups(edges: DataFrame, checkpoint: bool = False) -> DataFrame:
+def link_groups(edges: DataFrame) -> DataFrame:
     """Connected groups of bookings that share an idempotency key.
 
-    ``edges``: booking_id, idempotency_key. Returns booking_id, group (the
-    smallest booking id of its group), by min-label propagation until no label
-    changes; each round is two aggregations. Keys are client-made and rarely
-    reused across bookings, so this settles in a round or two.
+    ``edges``: booking_id, idempotency_key. Returns booking_id, group (the smallest
+    booking id of its group). Each round gives a booking, and the booking it follows so
+    far, the smallest label among those that share a key with it, and then follows
+    labels to their own labels. So the rounds grow with the logarithm of the longest
+    chain of shared keys.
     """
-    e = edges.select("booking_id", "idempotency_key").distinct()
+    e = cut_lineage(edges.select("booking_id", "idempotency_key").distinct())
     labels = e.select("booking_id").distinct().withColumn("group", F.col("booking_id"))
     while True:
-        per_key = e.join(labels, "booking_id").groupBy("idempotency_key").agg(F.min("group").alias("_g"))
-        proposed = (
-            e.join(per_key, "idempotency_key")
-            .groupBy("booking_id")
-            .agg(F.min("_g").alias("_g"))
+        near = e.join(labels, "booking_id").groupBy("idempotency_key").agg(F.min("group").alias("near"))
+        least = e.join(near, "idempotency_key").groupBy("booking_id").agg(F.min("near").alias("near"))
+        met = labels.join(least, "booking_id")
+        pulled = (
+            met.select("booking_id", F.col("near").alias("group"))
+            .unionByName(met.select(F.col("group").alias("booking_id"), F.col("near").alias("group")))
+            .groupBy("booking_id").agg(F.min("group").alias("group"))
         )
-        updated = labels.join(proposed, "booking_id", "left").select(
-            "booking_id", F.least("group", F.coalesce("_g", F.col("group"))).alias("group")
-        )
-        if checkpoint:
-            updated = updated.checkpoint()
-        else:
-            updated = updated.cache()
-        changed = updated.join(labels.withColumnRenamed("group", "_old"), "booking_id").where(
-            F.col("group") != F.col("_old")
-        )
-        if changed.limit(1).count() == 0:
+        further = pulled.select(F.col("booking_id").alias("group"), F.col("group").alias("_next"))
+        updated = cut_lineage(pulled.join(further, "group").select("booking_id", F.col("_next").alias("group")))
+        changed = updated.join(labels.withColumnRenamed("group", "_old"), "booking_id").where("group != _old")
+        if changed.isEmpty():
             return updated
         labels = updated
 
 
-def apply_payments(
-    pay_requests: DataFrame, booking: DataFrame, payment: DataFrame, checkpoint: bool = False
-) -> DataFrame:
+def apply_payments(pay_requests: DataFrame, booking: DataFrame, payment: DataFrame) -> DataFrame:
     """Outcome of every pay request in order, with idempotency keys.
 
     A key already in the payment ledger makes a request 'replayed' outright.
@@ -422,7 +416,7 @@ def apply_payments(
         .withColumn("found", F.col("_bid").isNotNull())
     )
     fresh = r.where(F.col("_stored").isNull())
-    groups = link_groups(fresh.select("booking_id", "idempotency_key"), checkpoint)
+    groups = link_groups(fresh.select("booking_id", "idempotency_key"))
     folded = ordered_fold(
         fresh.join(groups, "booking_id").select(
             "group", "ts", "seq", "booking_id", "idempotency_key", "approved", "found",

@@ -9,18 +9,20 @@ version goes to a new folder under the shared checkpoint folder.
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from seatledger.functions.codes import secret_of
-from seatledger.operators import bookings, catalog, catalog_changes, repairs
+from seatledger.operators import bookings, catalog, catalog_changes, repairs, timeline
 from seatledger.operators.reports import DEFAULT_AS_OF
 from seatledger.operators.seats import generate_seat_inventory
 from seatledger.plans.common import snapshot
 from seatledger.plans.lookups import current_seat_prices
 from seatledger.session import shared_folder
-from seatledger.sources.publish import publish, settled
+from seatledger.schema import EXTRACT_TABLES
+from seatledger.sources.publish import publish, release, settled
 from seatledger.sources.requests import well_formed
 from seatledger.sources.tables import claims
 
@@ -86,7 +88,7 @@ def apply_payments(
     t = snapshot(spark, root)
     out_root = out_root or shared_folder(spark, "apply-payments")
     requests = well_formed(t["api_request"], "pay")
-    out = settled(bookings.apply_payments(requests, t["booking"], t["payment"], True), out_root)
+    out = settled(bookings.apply_payments(requests, t["booking"], t["payment"]), out_root)
     new_payments = out.where(F.col("outcome").isin("failed", "succeeded")).select(
         (F.lit(bookings.max_id(t["payment"])) + 1 + F.col("seq")).alias("id"),
         "booking_id",
@@ -171,6 +173,51 @@ def repair_booking_state(
     return out
 
 
+def roll_forward_snapshot(
+    spark: SparkSession, root: str, out_root: str | None = None, version: str = "1", secret: str | None = None,
+    since: dt.datetime = DEFAULT_AS_OF,
+) -> DataFrame:
+    """Apply the whole request log to the snapshot and publish the next one, with all its tables.
+
+    Bookings, payments (of stored bookings and of those made in the log),
+    cancellations, deleted showtimes and the expiry sweeps from ``since`` on take
+    turns in order, see ``operators.timeline``. Registrations and changes to the
+    catalog follow, each kind in order. Intermediate versions stay in a working folder;
+    readers of ``out_root`` see only the last one.
+
+    One row per request that can change a table: seq, action, outcome. Expired
+    bookings have a row with a null seq and action 'sweep'.
+    """
+    t = snapshot(spark, root)
+    out_root = out_root or shared_folder(spark, "roll-forward")
+    work = shared_folder(spark, "roll-forward-steps")
+    log = settled(well_formed(t["api_request"]), work)
+    desks = timeline.booking_desks(t["booking"], t["showtime_seat"])
+    new_ids = bookings.max_id(t["booking"]) + 1
+    turns = settled(
+        timeline.requests_in_turn(log, t["checkout"], t["app_user"], t["showtime_seat"], desks, new_ids), work
+    )
+    last = turns.agg(F.max("ts")).first()[0]
+    until = max(since, last.astimezone(dt.timezone.utc) if last else since) + timeline.SWEEP
+    keys = t["payment"].select(F.col("idempotency_key").alias("key"))
+    events = settled(timeline.replay(turns, desks, keys, since, until), work)
+    changed = timeline.booking_changes(events, turns, t["booking"], t["showtime_seat"], t["payment"])
+    tables = {name: t[name] for name in EXTRACT_TABLES} | {"seat_type": t["seat_type"], "api_request": log}
+    tables |= {
+        "booking": changed["booking"], "showtime_seat": changed["showtime_seat"],
+        "payment": t["payment"].unionByName(changed["payment"]),
+        "ticket": _with_tickets(t["ticket"], changed["unticketed"], secret),
+    }
+    publish(spark, work, "bookings", tables)
+    steps = (register_users, append_catalog_rows, patch_catalog_rows, schedule_showtimes, delete_catalog_rows)
+    others = [job(spark, work, work, job.__name__).select("seq", "outcome") for job in steps]
+    release(spark, work, out_root, version)
+    actions = log.select("seq", "action").unionByName(turns.select("seq", "action").where("action = 'pay'"))
+    outcomes = reduce(DataFrame.unionByName, others, events.where("seq is not null").select("seq", "outcome"))
+    sweeps = events.where("seq is null").select("seq", F.lit("sweep").alias("action"), "outcome")
+    return outcomes.join(actions.distinct(), "seq").select("seq", "action", "outcome").unionByName(sweeps)
+
+
 def register_users(spark: SparkSession, root: str, out_root: str | None = None, version: str = "1") -> DataFrame:
     """Apply the registration requests in order; publishes app_user."""
     t = snapshot(spark, root)

@@ -74,11 +74,20 @@ def publish(
     now = _newest(spark, root)
     if now != before:
         raise ConcurrentPublish(f"version {now.version} was published under {root} while {version} was being written")
-    marker = spark.createDataFrame([(version, places, dt.datetime.now(dt.timezone.utc))], MANIFEST_SCHEMA)
-    marker.coalesce(1).write.mode("append").parquet(manifest_path(root))
+    _list(spark, root, version, places)
     return version
 
 
+def _list(spark: SparkSession, root: str, version: str, places: Mapping[str, str]) -> None:
+    marker = spark.createDataFrame([(version, dict(places), dt.datetime.now(dt.timezone.utc))], MANIFEST_SCHEMA)
+    marker.coalesce(1).write.mode("append").parquet(manifest_path(root))
+
+
+def release(spark: SparkSession, work: str, root: str, version: str) -> None:
+    """List the tables of the newest version under ``work`` as one version of ``root``, without copying them."""
+    _list(spark, root, version, _newest(spark, work).tables)
+
+
 def _newest(spark: SparkSession, root: str, version: str | None = None) -> Row | None:
     """The manifest entry published last, of any version or of the given one."""
     try:

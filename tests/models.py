@@ -390,3 +390,93 @@ def delete_catalog_rows(con):
             for i in removed:
                 del t[name][i]
     return out, {name: set(rows) for name, rows in t.items()}
+
+
+MINUTE = dt.timedelta(minutes=1)
+
+
+def roll_forward(con, since):
+    """Bookings, payments and cancellations in turn, with a sweep every minute.
+
+    Returns outcomes by seq, expired booking ids, and the statuses of all bookings and seats afterwards.
+    """
+    roles = dict(con.execute("SELECT id, role FROM app_user").fetchall())
+    inventory, status = {}, {}
+    for i, show, seat, s, price in con.execute("SELECT id, showtime_id, seat_id, status, price_snapshot FROM showtime_seat").fetchall():
+        inventory.setdefault(show, {}).setdefault(seat, []).append((i, price))
+        status[i] = s
+    show_of = {i: show for show, seats in inventory.items() for rows in seats.values() for i, _ in rows}
+    bookings, sold = {}, set()
+    for row in _table(con, "booking").values():
+        seats = [c for c in row["booking_seats"] or [] if c]
+        sold |= {show_of.get(c["showtime_seat_id"]) for c in seats}
+        bookings[row["id"]] = {
+            "user": row["user_id"], "status": row["status"], "expires": row["expires_at"],
+            "seats": [c["showtime_seat_id"] for c in seats if c["status"] == "active" and c["showtime_seat_id"] in status],
+        }
+    used = {r[0] for r in con.execute("SELECT idempotency_key FROM payment").fetchall()}
+    base = max(bookings, default=0) + 1
+    columns = "seq, ts, user_id, book_seq, idempotency_key, approved"
+    events = [("pay", dict(zip(columns.split(", "), r))) for r in con.execute(f"SELECT DISTINCT {columns} FROM checkout").fetchall()]
+    for _, r in events:
+        r["booking_id"] = base + r["book_seq"]
+    events += _in_order(con, "book", "cancel", "pay", "delete_showtime")
+    events.sort(key=lambda e: (e[1]["ts"], e[1]["seq"]))
+    out, expired, sweep = {}, set(), since
+
+    def end(booking, now):
+        booking["status"] = now
+        for seat in booking["seats"]:
+            status[seat] = "available"
+        booking["seats"] = []
+
+    def run_sweeps(until):
+        nonlocal sweep
+        while sweep < until:
+            for i, b in bookings.items():
+                if b["status"] == "pending" and b["expires"] is not None and b["expires"] < sweep:
+                    end(b, "expired")
+                    expired.add(i)
+            sweep += MINUTE
+
+    for action, r in events:
+        run_sweeps(r["ts"])
+        booking = bookings.get(r.get("booking_id"))
+        if action == "delete_showtime":
+            if roles.get(r["user_id"]) in ("admin", "theater_manager") and r["showtime_id"] not in sold:
+                inventory.pop(r["showtime_id"], None)
+            continue
+        if action == "book":
+            ids = r["seat_ids"] or []
+            found = {row[0] for s in set(ids) for row in inventory.get(r["showtime_id"], {}).get(s, [])}
+            claimed = {s for b in bookings.values() for s in b["seats"]} if found else set()
+            if r["user_id"] not in roles:
+                result = "unknown_user"
+            elif len(found) < len(ids):
+                result = "seats_not_found"
+            elif any(status[s] == "booked" or s in claimed for s in found):
+                result = "already_booked"
+            else:
+                result = "created"
+                expires = r["ts"] + dt.timedelta(minutes=10)
+                bookings[base + r["seq"]] = {"user": r["user_id"], "status": "pending", "expires": expires, "seats": sorted(found)}
+                status |= dict.fromkeys(found, "booked")
+                sold |= {r["showtime_id"]} if found else set()
+        elif action == "pay" and r["idempotency_key"] in used:
+            result = "replayed"
+        elif booking is None or booking["user"] != r["user_id"]:
+            result = "not_found"
+        elif action == "cancel":
+            result = "cancelled" if booking["status"] in ("pending", "confirmed") else "noop"
+            if result == "cancelled":
+                end(booking, "cancelled")
+        elif booking["status"] != "pending":
+            result = "not_pending"
+        else:
+            used.add(r["idempotency_key"])
+            result = ("confirmed" if booking["seats"] else "succeeded") if r["approved"] else "failed"
+            if result == "confirmed":
+                booking["status"] = "confirmed"
+        out[r["seq"]] = result
+    run_sweeps(max([since, *[r["ts"] for _, r in events]]) + MINUTE)
+    return out, expired, {i: b["status"] for i, b in bookings.items()}, status
