@@ -375,6 +375,8 @@ def link_groups(edges: DataFrame) -> DataFrame:
     """
     e = cut_lineage(edges.select("booking_id", "idempotency_key").distinct())
     labels = e.select("booking_id").distinct().withColumn("group", F.col("booking_id"))
+    if e.isEmpty():
+        return labels
     while True:
         near = e.join(labels, "booking_id").groupBy("idempotency_key").agg(F.min("group").alias("near"))
         least = e.join(near, "idempotency_key").groupBy("booking_id").agg(F.min("near").alias("near"))
@@ -416,10 +418,12 @@ def apply_payments(pay_requests: DataFrame, booking: DataFrame, payment: DataFra
         .withColumn("found", F.col("_bid").isNotNull())
     )
     fresh = r.where(F.col("_stored").isNull())
-    groups = link_groups(fresh.select("booking_id", "idempotency_key"))
+    pairs = fresh.select("booking_id", "idempotency_key").distinct()
+    reused = pairs.groupBy("idempotency_key").agg(F.count(F.lit(1)).alias("_n")).where("_n > 1")
+    groups = link_groups(pairs.join(reused, "idempotency_key", "left_semi"))
     folded = ordered_fold(
-        fresh.join(groups, "booking_id").select(
-            "group", "ts", "seq", "booking_id", "idempotency_key", "approved", "found",
+        fresh.join(groups, "booking_id", "left").select(
+            F.coalesce("group", "booking_id").alias("group"), "ts", "seq", "booking_id", "idempotency_key", "approved", "found",
             "b_status", "b_active", "total_price",
         ),
         ["group"],
@@ -440,3 +444,16 @@ def apply_payments(pay_requests: DataFrame, booking: DataFrame, payment: DataFra
             "provider_ref",
         )
     )
+
+
+def recorded_payments(outcomes: DataFrame, payment_base: int) -> DataFrame:
+    """New payment rows for the requests that recorded one."""
+    return outcomes.where(F.col("outcome").isin("failed", "succeeded")).select(
+        (F.lit(payment_base) + 1 + F.col("seq")).alias("id"),
+        "booking_id",
+        "amount",
+        F.col("outcome").alias("status"),
+        "idempotency_key",
+        F.when(F.col("outcome") == "succeeded", F.col("provider_ref")).alias("provider_ref"),
+        F.col("ts").alias("created_at"),
+    )

@@ -282,14 +282,15 @@ def occupancy_rate(t, viewer: int | None = None) -> DataFrame:
     ).orderBy(F.desc("starts_at"), F.asc("showtime_id"))
 
 
-def occupancy_snapshot(t) -> DataFrame:
+def occupancy_snapshot(t, booked: DataFrame | None = None) -> DataFrame:
     """Unscoped, unordered occupancy of every showtime, the published table.
 
     Same figures as ``occupancy_rate`` plus cinema and hall ids; the percent
-    stays null when the capacity is 0.
+    stays null when the capacity is 0. ``booked`` gives the number of booked seats
+    per showtime where it is known already.
     """
     dims = showtime_dims(t, None)
-    booked = booked_per_showtime(t["showtime_seat"])
+    booked = booked or booked_per_showtime(t["showtime_seat"])
     out = dims.join(booked, "showtime_id", "left").withColumn(
         "booked_seats", F.coalesce(F.col("booked_seats"), F.lit(0).cast("long"))
     )

@@ -89,15 +89,7 @@ def apply_payments(
     out_root = out_root or shared_folder(spark, "apply-payments")
     requests = well_formed(t["api_request"], "pay")
     out = settled(bookings.apply_payments(requests, t["booking"], t["payment"]), out_root)
-    new_payments = out.where(F.col("outcome").isin("failed", "succeeded")).select(
-        (F.lit(bookings.max_id(t["payment"])) + 1 + F.col("seq")).alias("id"),
-        "booking_id",
-        "amount",
-        F.col("outcome").alias("status"),
-        "idempotency_key",
-        F.when(F.col("outcome") == "succeeded", F.col("provider_ref")).alias("provider_ref"),
-        F.col("ts").alias("created_at"),
-    )
+    new_payments = bookings.recorded_payments(out, bookings.max_id(t["payment"]))
     confirmed = out.where(F.col("confirmed")).select("booking_id", F.col("ts").alias("issued_at"))
     claim_rows = bookings.active_claims_needing_tickets(t["booking"], confirmed).join(confirmed, "booking_id")
     changed = {
@@ -193,18 +185,19 @@ def roll_forward_snapshot(
     work = shared_folder(spark, "roll-forward-steps")
     log = settled(well_formed(t["api_request"]), work)
     desks = timeline.booking_desks(t["booking"], t["showtime_seat"])
-    new_ids = bookings.max_id(t["booking"]) + 1
+    ids = timeline.new_ids(t["booking"], t["payment"], t["showtime_seat"])
     turns = settled(
-        timeline.requests_in_turn(log, t["checkout"], t["app_user"], t["showtime_seat"], desks, new_ids), work
+        timeline.requests_in_turn(log, t["checkout"], t["app_user"], t["showtime_seat"], desks, ids.booking), work
     )
     last = turns.agg(F.max("ts")).first()[0]
     until = max(since, last.astimezone(dt.timezone.utc) if last else since) + timeline.SWEEP
     keys = t["payment"].select(F.col("idempotency_key").alias("key"))
     events = settled(timeline.replay(turns, desks, keys, since, until), work)
-    changed = timeline.booking_changes(events, turns, t["booking"], t["showtime_seat"], t["payment"])
+    changed = timeline.booking_changes(events, turns, t["booking"], t["showtime_seat"], ids)
     tables = {name: t[name] for name in EXTRACT_TABLES} | {"seat_type": t["seat_type"], "api_request": log}
     tables |= {
-        "booking": changed["booking"], "showtime_seat": changed["showtime_seat"],
+        "booking": timeline.with_changes(t["booking"], changed["booking"]),
+        "showtime_seat": timeline.with_changes(t["showtime_seat"], changed["showtime_seat"]),
         "payment": t["payment"].unionByName(changed["payment"]),
         "ticket": _with_tickets(t["ticket"], changed["unticketed"], secret),
     }
@@ -213,7 +206,8 @@ def roll_forward_snapshot(
     others = [job(spark, work, work, job.__name__).select("seq", "outcome") for job in steps]
     release(spark, work, out_root, version)
     actions = log.select("seq", "action").unionByName(turns.select("seq", "action").where("action = 'pay'"))
-    outcomes = reduce(DataFrame.unionByName, others, events.where("seq is not null").select("seq", "outcome"))
+    in_turn = events.where("seq is not null and outcome != 'showtime_deleted'").select("seq", "outcome")
+    outcomes = reduce(DataFrame.unionByName, others, in_turn)
     sweeps = events.where("seq is null").select("seq", F.lit("sweep").alias("action"), "outcome")
     return outcomes.join(actions.distinct(), "seq").select("seq", "action", "outcome").unionByName(sweeps)
 

@@ -108,6 +108,16 @@ def published_tables(spark: SparkSession, root: str) -> dict[str, DataFrame]:
     return {name: reader.parquet(entry.tables[name]) for name, reader in readers.items()}
 
 
+def appended(spark: SparkSession, root: str, table: str) -> DataFrame | None:
+    """The rows that all versions together wrote to a table, or None if there is none yet."""
+    if _newest(spark, root) is None:
+        return None
+    place = F.col("tables")[table]
+    manifest = spark.read.schema(MANIFEST_SCHEMA).parquet(manifest_path(root))
+    places = [row[0] for row in manifest.select(place).where(place.isNotNull()).distinct().collect()]
+    return spark.read.parquet(*places) if places else None
+
+
 def latest_version(spark: SparkSession, root: str) -> str | None:
     """The version published last, or None when nothing is published yet."""
     entry = _newest(spark, root)
