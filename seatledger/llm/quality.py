@@ -110,12 +110,40 @@ def _sigmoid(z: np.ndarray) -> np.ndarray:
     return 1 / (1 + np.exp(-np.clip(z, -40, 40)))
 
 
-def _regress(rows: np.ndarray, columns: np.ndarray, values: np.ndarray, good: np.ndarray, size: int) -> np.ndarray:
+class Examples(NamedTuple):
+    """Labelled texts as sparse feature rows: row i has the entries from ``start[i]`` to ``start[i + 1]``."""
+
+    start: np.ndarray
+    column: np.ndarray
+    value: np.ndarray
+    good: np.ndarray
+
+    @classmethod
+    def of(cls, rows: pa.Table) -> Examples:
+        index, value = (rows[name].combine_chunks() for name in ("index", "value"))
+        start = np.concatenate([[0], np.cumsum(index.value_lengths().to_numpy())])
+        return cls(start, index.flatten().to_numpy(), value.flatten().to_numpy(), rows["good"].to_numpy().astype(float))
+
+    def parts(self, size: int = 128) -> Iterator[Examples]:
+        """A few rows at a time, so that what is computed from them stays small."""
+        for at in range(0, len(self.good), size):
+            start = self.start[at : at + size + 1]
+            inside = slice(start[0], start[-1])
+            yield Examples(start - start[0], self.column[inside], self.value[inside], self.good[at : at + size])
+
+    def logits(self, weights: np.ndarray) -> np.ndarray:
+        return np.add.reduceat(self.value * weights[self.column], self.start[:-1])
+
+
+def _regress(examples: Examples, size: int) -> np.ndarray:
     """Logistic regression by gradient steps with per-feature rates (Adam)."""
     weights, mean, square = np.zeros(size), np.zeros(size), np.zeros(size)
     for step in range(1, 81):
-        wrong = _sigmoid(np.bincount(rows, values * weights[columns], len(good))) - good
-        slope = np.bincount(columns, values * wrong[rows], size) / len(good) + 1e-5 * weights
+        slope = len(examples.good) * 1e-5 * weights
+        for part in examples.parts():
+            wrong = _sigmoid(part.logits(weights)) - part.good
+            slope += np.bincount(part.column, part.value * np.repeat(wrong, np.diff(part.start)), size)
+        slope /= len(examples.good)
         mean, square = 0.9 * mean + 0.1 * slope, 0.99 * square + 0.01 * slope**2
         weights -= 0.05 * (mean / (1 - 0.9**step)) / (np.sqrt(square / (1 - 0.99**step)) + 1e-8)
     return weights
@@ -164,22 +192,18 @@ def train(docs: DataFrame, labels: DataFrame, most: int = LABELLED_ROWS) -> Mode
     known = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
     rows = known.dropDuplicates(["doc_id"]).select("doc_id", "text", "_good").mapInArrow(
         run, "doc_id long, good int, index array<int>, value array<float>"
-    ).toArrow().sort_by("doc_id").combine_chunks()
-    good = rows["good"].to_numpy().astype(float)
-    spare = np.arange(len(good)) % 4 == 3
-    if min(good[spare].sum(), (1 - good[spare]).sum(), good[~spare].sum(), (1 - good[~spare]).sum()) < 1:
+    ).toArrow().sort_by("doc_id")
+    spare = np.arange(len(rows)) % 4 == 3
+    taught, kept_back = (Examples.of(rows.filter(pa.array(part))) for part in (~spare, spare))
+    del rows
+    if any(min(part.good.sum(), (1 - part.good).sum()) < 1 for part in (taught, kept_back)):
         return None
-    index = rows["index"].combine_chunks()
-    row = np.repeat(np.arange(len(good)), np.diff(index.offsets.to_numpy()))
-    columns, values = index.flatten().to_numpy(), rows["value"].combine_chunks().flatten().to_numpy()
     size = ((2 + len(_BYTE_WIDTHS)) << _BITS) + 1
-    taught = ~spare[row]
-    place = np.cumsum(~spare) - 1
-    weights = _regress(place[row[taught]], columns[taught], values[taught], good[~spare], size)
-    logits = np.bincount(row, values * weights[columns], len(good))
+    weights = _regress(taught, size)
+    logits = np.concatenate([part.logits(weights) for part in kept_back.parts()])
     table = np.zeros((3 + len(_BYTE_WIDTHS), 1 << _BITS), np.float32)
     table.flat[:size] = weights
-    return Model(table, *_calibrate(logits[spare], good[spare]))
+    return Model(table, *_calibrate(logits, kept_back.good))
 
 
 MEASURES = (

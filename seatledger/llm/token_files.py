@@ -3,9 +3,10 @@
 A shard holds the ids of its documents one after the other, 2 or 4 bytes each as
 the vocabulary needs. Where documents start, and which they are, is stored as
 Elias-Fano sequences, so any document is found without a table of 64-bit
-offsets. Layout: the 8 bytes ``TOKENS01``; little-endian 64-bit lengths (rows
-without an id, bytes per token id, boundary bytes, doc_id bytes); the two
-sequences; the id array. Shards hold ascending ranges of doc_id.
+offsets. Layout: the id array; the two sequences; little-endian 64-bit numbers (rows
+without an id, bytes per token id, boundary bytes, doc_id bytes); the 8 bytes
+``TOKENS02``. So ids are written as they come, and only the boundaries are held in
+memory. Shards hold ascending ranges of doc_id.
 """
 
 from __future__ import annotations
@@ -15,6 +16,7 @@ import os
 import re
 import struct
 import zlib
+from array import array
 from collections.abc import Iterable, Iterator
 
 import numpy as np
@@ -30,9 +32,10 @@ from seatledger.llm.spread import SMALLEST, cut_points, partitions, range_part
 from seatledger.llm.storage import new_file, shared_folder, stored
 from seatledger.llm.words import text_slices
 
-MAGIC = b"TOKENS01"
-_HEAD = "<8sqqqq"
-_CACHED = 300_000
+MAGIC = b"TOKENS02"
+_FOOT = "<qqqq8s"
+#: Words, and stems of words, that a process keeps encoded.
+_CACHED = 100_000
 _READ = 1 << 22
 
 
@@ -40,6 +43,11 @@ _READ = 1 << 22
 _PLAIN = re.compile("([a-zß-öø-ÿ]+)([.,;:!?*#$%&|]*)")
 
 
+def id_type(definition: str) -> np.dtype:
+    """The smallest type that holds all ids of a tokenizer."""
+    return np.dtype("<u2" if Tokenizer.from_str(definition).get_vocab_size() <= 1 << 16 else "<u4")
+
+
 class WordEncoder(dict):
     """Packed ids per white-space separated word, each encoded once by the tokenizer.
 
@@ -54,7 +62,7 @@ class WordEncoder(dict):
         for tokenizer in (self.tokenizer, self.letters):
             tokenizer.no_padding()
             tokenizer.no_truncation()
-        self.type = "<u2" if self.tokenizer.get_vocab_size() <= 1 << 16 else "<u4"
+        self.type = id_type(definition)
         self.stems: dict[str, bytes] = {}
         described = json.loads(definition)
         suffix = described["model"].get("end_of_word_suffix")
@@ -115,12 +123,30 @@ def load(definition: str) -> WordEncoder:
     return _loaded[definition]
 
 
-def _shard(ids: list[int | None], packed: list[bytes], width: int) -> list[bytes]:
-    """The pieces of a shard file, for documents in ascending order, null ids first."""
-    bounds = np.concatenate([[0], np.cumsum([len(p) // width for p in packed])]).astype(np.int64)
-    known = np.array([i for i in ids if i is not None], np.int64)
-    cuts, names = elias_fano.encode(bounds), elias_fano.encode(known)
-    return [struct.pack(_HEAD, MAGIC, len(ids) - len(known), width, len(cuts), len(names)), cuts, names, *packed]
+class _Shard:
+    """A shard file being written, for documents in ascending order, null ids first."""
+
+    def __init__(self, folder: str, part: int, width: int):
+        system, self.path = new_file(folder, ".tokens")
+        self.file, self.part, self.width = system.open_output_stream(self.path), part, width
+        self.unnamed, self.names, self.bounds = 0, array("q"), array("q", [0])
+
+    def add(self, doc_id: int | None, ids: bytes) -> None:
+        if doc_id is None:
+            self.unnamed += 1
+        else:
+            self.names.append(doc_id)
+        self.bounds.append(self.bounds[-1] + len(ids) // self.width)
+        self.file.write(ids)
+
+    def finish(self) -> pa.RecordBatch:
+        """Write the boundaries and describe the shard."""
+        cuts, names = (elias_fano.encode(np.array(x, np.int64)) for x in (self.bounds, self.names))
+        for piece in (cuts, names, struct.pack(_FOOT, self.unnamed, self.width, len(cuts), len(names), MAGIC)):
+            self.file.write(piece)
+        self.file.close()
+        row = {"path": self.path, "part": self.part, "documents": len(self.bounds) - 1, "ids": self.bounds[-1]}
+        return pa.RecordBatch.from_pylist([row])
 
 
 def write(docs: DataFrame, tokenizer: str, end: int, folder: str) -> DataFrame:
@@ -132,6 +158,7 @@ def write(docs: DataFrame, tokenizer: str, end: int, folder: str) -> DataFrame:
     definition that drops white space.
     """
     definition = read_definition(tokenizer)
+    width = id_type(definition).itemsize
     key = F.coalesce("doc_id", F.lit(SMALLEST))
     cuts = cut_points(docs, key, partitions(docs))
     placed = docs.select(range_part(key, cuts).cast("int").alias("part"), "doc_id", "text")
@@ -145,26 +172,16 @@ def write(docs: DataFrame, tokenizer: str, end: int, folder: str) -> DataFrame:
             yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), ids], ["part", "doc_id", "ids"])
 
     def save(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        width = np.dtype(load(definition).type).itemsize
-        part, ids, packed = None, [], []
-
-        def finish() -> Iterator[pa.RecordBatch]:
-            if ids:
-                system, path = new_file(folder, ".tokens")
-                with system.open_output_stream(path) as file:
-                    for piece in _shard(ids, packed, width):
-                        file.write(piece)
-                count = sum(map(len, packed)) // width
-                yield pa.RecordBatch.from_pylist([{"path": path, "part": part, "documents": len(ids), "ids": count}])
-
+        shard = None
         for batch in batches:
-            for p, i, row in zip(*(c.to_pylist() for c in batch.columns)):
-                if p != part:
-                    yield from finish()
-                    part, ids, packed = p, [], []
-                ids.append(i)
-                packed.append(row)
-        yield from finish()
+            for part, doc_id, ids in zip(*(c.to_pylist() for c in batch.columns)):
+                if shard is None or part != shard.part:
+                    if shard:
+                        yield shard.finish()
+                    shard = _Shard(folder, part, width)
+                shard.add(doc_id, ids)
+        if shard:
+            yield shard.finish()
 
     return (
         placed.mapInArrow(encode, "part int, doc_id long, ids binary")
@@ -189,11 +206,12 @@ def read(shards: DataFrame, folder: str) -> DataFrame:
         for batch in batches:
             for path, base in zip(batch.column(0).to_pylist(), batch.column(2).to_pylist()):
                 with system.open_input_file(path) as file:
-                    magic, unnamed, width, cuts, names = struct.unpack(_HEAD, file.read(struct.calcsize(_HEAD)))
+                    foot = file.size() - struct.calcsize(_FOOT)
+                    unnamed, width, cuts, names, magic = struct.unpack(_FOOT, file.read_at(struct.calcsize(_FOOT), foot))
                     if magic != MAGIC:
                         raise ValueError(f"{path} is not a token file")
-                    bounds = elias_fano.Reader(file.read(cuts)).values()
-                    ids = [None] * unnamed + elias_fano.Reader(file.read(names)).values().tolist()
+                    bounds = elias_fano.Reader(file.read_at(cuts, foot - names - cuts)).values()
+                    ids = [None] * unnamed + elias_fano.Reader(file.read_at(names, foot - names)).values().tolist()
                     at = 0
                     while at < len(ids):
                         to = max(at + 1, int(np.searchsorted(bounds, bounds[at] + _READ // width, "right")) - 1)
