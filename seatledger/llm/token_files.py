@@ -212,6 +212,7 @@ def read(shards: DataFrame, folder: str) -> DataFrame:
                         raise ValueError(f"{path} is not a token file")
                     bounds = elias_fano.Reader(file.read_at(cuts, foot - names - cuts)).values()
                     ids = [None] * unnamed + elias_fano.Reader(file.read_at(names, foot - names)).values().tolist()
+                    file.seek(0)
                     at = 0
                     while at < len(ids):
                         to = max(at + 1, int(np.searchsorted(bounds, bounds[at] + _READ // width, "right")) - 1)
