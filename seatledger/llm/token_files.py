@@ -35,7 +35,7 @@ from seatledger.llm.words import text_slices
 MAGIC = b"TOKENS02"
 _FOOT = "<qqqq8s"
 #: Words, and stems of words, that a process keeps encoded.
-_CACHED = 100_000
+_CACHED = 180_000
 _READ = 1 << 22
 
 
@@ -43,9 +43,9 @@ _READ = 1 << 22
 _PLAIN = re.compile("([a-zß-öø-ÿ]+)([.,;:!?*#$%&|]*)")
 
 
-def id_type(definition: str) -> np.dtype:
+def id_type(tokenizer: Tokenizer) -> np.dtype:
     """The smallest type that holds all ids of a tokenizer."""
-    return np.dtype("<u2" if Tokenizer.from_str(definition).get_vocab_size() <= 1 << 16 else "<u4")
+    return np.dtype("<u2" if tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
 
 
 class WordEncoder(dict):
@@ -62,7 +62,7 @@ class WordEncoder(dict):
         for tokenizer in (self.tokenizer, self.letters):
             tokenizer.no_padding()
             tokenizer.no_truncation()
-        self.type = id_type(definition)
+        self.type = id_type(self.tokenizer)
         self.stems: dict[str, bytes] = {}
         described = json.loads(definition)
         suffix = described["model"].get("end_of_word_suffix")
@@ -158,7 +158,7 @@ def write(docs: DataFrame, tokenizer: str, end: int, folder: str) -> DataFrame:
     definition that drops white space.
     """
     definition = read_definition(tokenizer)
-    width = id_type(definition).itemsize
+    width = id_type(Tokenizer.from_str(definition)).itemsize
     key = F.coalesce("doc_id", F.lit(SMALLEST))
     cuts = cut_points(docs, key, partitions(docs))
     placed = docs.select(range_part(key, cuts).cast("int").alias("part"), "doc_id", "text")
