@@ -15,11 +15,12 @@ from typing import Any, Iterator, Tuple
 import datetime as dt
 
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from seatledger.functions.codes import ticket_codes
 from seatledger.operators.folds import ordered_fold
+from seatledger.operators.quality import LEGAL_PAYMENT_STEPS
 from seatledger.operators.seats import seat_request_summary
 from seatledger.session import cut_lineage
 from seatledger.sources.tables import claims
@@ -320,6 +321,57 @@ def refunds(booking: DataFrame, payment: DataFrame) -> DataFrame:
     )
 
 
+# ---------------------------------------------------------------- the provider's reports
+
+
+def _reachable(steps: list[tuple[str, str]]) -> list[tuple[str, str]]:
+    """All pairs of statuses that allowed steps, one or more, connect."""
+    found = set(steps)
+    while longer := {(a, d) for a, b in found for c, d in found if b == c} - found:
+        found |= longer
+    return sorted(found)
+
+
+def _one_of(pairs: list[tuple[str, str]], before: Column, after: Column) -> Column:
+    return F.concat_ws(">", before, after).isin(*[f"{a}>{b}" for a, b in pairs])
+
+
+def reported_statuses(payment: DataFrame, payment_event: DataFrame) -> DataFrame:
+    """Each stored payment's status beside the one that the provider's reports lead to.
+
+    A payment starts as pending; its reports are steps by time, those of one time by
+    id. A step that the payment rules forbid is refused and changes nothing. Repeated
+    rows of an id count once.
+    Columns: payment_id, stored_status, reported_status, refused (event ids), outcome:
+    same, updated (the reports are ahead), behind (the stored status is) or conflict.
+    """
+    start = F.struct(F.lit("pending").alias("status"), F.expr("cast(array() as array<long>)").alias("refused"))
+
+    def step(state: Column, event: Column) -> Column:
+        refused = F.struct(state["status"].alias("status"), F.concat(state["refused"], F.array(event["id"])).alias("refused"))
+        moved = F.struct(event["status"].alias("status"), state["refused"].alias("refused"))
+        return (
+            F.when(event["status"] == state["status"], state)
+            .when(_one_of(LEGAL_PAYMENT_STEPS, state["status"], event["status"]), moved).otherwise(refused)
+        )
+
+    reports = payment_event.dropDuplicates(["id"]).groupBy("payment_id").agg(
+        F.sort_array(F.collect_list(F.struct("occurred_at", "id", "status"))).alias("events")
+    ).select("payment_id", F.aggregate("events", start, step).alias("last"))
+    stored, reported = F.col("stored_status"), F.col("reported_status")
+    leads = _reachable(LEGAL_PAYMENT_STEPS)
+    return (
+        payment.dropDuplicates(["id"]).select(F.col("id").alias("payment_id"), F.col("status").alias("stored_status"))
+        .join(reports, "payment_id")
+        .select("payment_id", "stored_status", F.col("last.status").alias("reported_status"), F.col("last.refused").alias("refused"))
+        .withColumn(
+            "outcome",
+            F.when(stored == reported, "same").when(_one_of(leads, stored, reported), "updated")
+            .when(_one_of(leads, reported, stored), "behind").otherwise("conflict"),
+        )
+    )
+
+
 # ---------------------------------------------------------------- pay
 
 

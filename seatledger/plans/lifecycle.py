@@ -142,6 +142,31 @@ def refund_cancelled_bookings(
     return out
 
 
+def sync_payment_status(spark: SparkSession, root: str, out_root: str | None = None, version: str = "1") -> DataFrame:
+    """Bring payment statuses up to date with the provider's reports; publishes payment and payment_quarantine.
+
+    Refused steps and reports of unknown payments go to the quarantine, with the reason.
+    """
+    t = snapshot(spark, root)
+    out_root = out_root or shared_folder(spark, "sync-payment-status")
+    out = settled(bookings.reported_statuses(t["payment"], t["payment_event"]), out_root)
+    ahead = out.where("outcome = 'updated'").select(F.col("payment_id").alias("id"), F.col("reported_status").alias("_now"))
+    events = t["payment_event"].dropDuplicates(["id"])
+    refused = events.join(out.select(F.explode("refused").alias("id")), "id", "left_semi")
+    unknown = events.join(t["payment"].select(F.col("id").alias("payment_id")), "payment_id", "left_anti")
+    changed = {
+        "payment": t["payment"].join(ahead, "id", "left").withColumn("status", F.coalesce("_now", "status"))
+        .select(t["payment"].columns),
+        "payment_quarantine": refused.withColumn("reason", F.lit("refused_step")).unionByName(
+            unknown.withColumn("reason", F.lit("unknown_payment"))
+        ),
+    }
+    publish(spark, out_root, version, changed)
+    return out.select(
+        "payment_id", "stored_status", "reported_status", F.size("refused").alias("refused_steps"), "outcome"
+    )
+
+
 def repair_booking_state(
     spark: SparkSession, root: str, out_root: str | None = None, version: str = "1", secret: str | None = None,
     as_of: dt.datetime = DEFAULT_AS_OF,

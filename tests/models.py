@@ -480,3 +480,25 @@ def roll_forward(con, since):
         out[r["seq"]] = result
     run_sweeps(max([since, *[r["ts"] for _, r in events]]) + MINUTE)
     return out, expired, {i: b["status"] for i, b in bookings.items()}, status
+
+
+def sync_payment_status(con):
+    """(stored, reported, refused steps, outcome) by payment id."""
+    allowed = {"pending": ("processing", "succeeded", "failed"), "processing": ("succeeded", "failed"), "succeeded": ("refunded",)}
+
+    def leads(a, b):
+        return any(s == b or leads(s, b) for s in allowed.get(a, ()))
+
+    stored, now, refused = {i: p["status"] for i, p in _table(con, "payment").items()}, {}, {}
+    for e in sorted(_table(con, "payment_event").values(), key=lambda e: (e["occurred_at"], e["id"])):
+        i = e["payment_id"]
+        before = now.setdefault(i, "pending")
+        if e["status"] in allowed.get(before, ()):
+            now[i] = e["status"]
+        elif e["status"] != before:
+            refused[i] = refused.get(i, 0) + 1
+    return {
+        i: (s, now[i], refused.get(i, 0),
+            "same" if s == now[i] else "updated" if leads(s, now[i]) else "behind" if leads(now[i], s) else "conflict")
+        for i, s in stored.items() if i in now
+    }

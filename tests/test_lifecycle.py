@@ -5,7 +5,10 @@ from decimal import Decimal
 
 import pytest
 
-from seatledger.plans import lifecycle
+from seatledger.operators import bookings
+from seatledger.operators.reports import DEFAULT_AS_OF
+from seatledger.plans import lifecycle, reports
+from seatledger.plans.common import snapshot
 from tests import models
 from tests.conftest import duck_for
 
@@ -73,3 +76,44 @@ def test_append_catalog_rows(spark, case):
     root, con = case
     got = {r.seq: (r.action, r.outcome) for r in lifecycle.append_catalog_rows(spark, root).collect()}
     assert got == models.append_catalog_rows(con)
+
+
+def test_sync_payment_status(spark, case, tmp_path):
+    root, con = case
+    rows = lifecycle.sync_payment_status(spark, root, str(tmp_path)).collect()
+    assert {r[0]: tuple(r[1:]) for r in rows} == models.sync_payment_status(con)
+    now = snapshot(spark, str(tmp_path))
+    again = bookings.reported_statuses(now["payment"], spark.read.parquet(f"{root}/payment_event.parquet"))
+    assert again.where("outcome = 'updated'").count() == 0
+
+
+@pytest.mark.parametrize("viewer", ["admin", "manager", "idle manager", "customer"])
+def test_reports_show_a_viewer_only_their_cinemas(spark, sf001, viewer):
+    con = duck_for(sf001)
+    managed = "SELECT user_id FROM cinema_manager"
+    who = {
+        "admin": "role = 'admin'", "manager": f"role = 'theater_manager' AND id IN ({managed})",
+        "idle manager": f"role = 'theater_manager' AND id NOT IN ({managed})", "customer": "role = 'customer'",
+    }
+    found = con.execute(f"SELECT min(id) FROM app_user WHERE {who[viewer]}").fetchone()[0]
+    if found is None:
+        pytest.skip(f"no {viewer} in the sample")
+    seen = {r[0] for r in con.execute("SELECT cinema_id FROM cinema_manager WHERE user_id = ?", [found]).fetchall()}
+    everything = reports.sales_by_cinema(spark, sf001).collect()
+    expected = [r for r in everything if viewer == "admin" or viewer == "manager" and r.cinema_id in seen]
+    assert sorted(reports.sales_by_cinema(spark, sf001, found).collect()) == sorted(expected)
+
+
+def test_confirmations_and_sweeps_follow_the_stored_rows(spark, case):
+    root, con = case
+    paid = {r[0] for r in con.execute("SELECT booking_id FROM payment WHERE status = 'succeeded'").fetchall()}
+    confirmed, expired = {}, {}
+    for b in models._table(con, "booking").values():
+        active = [c["showtime_seat_id"] for c in b["booking_seats"] or [] if c and c["status"] == "active"]
+        if b["status"] == "pending" and b["id"] in paid:
+            confirmed[b["id"]] = ("confirmed" if active else "no_active_seats", len(active))
+        if b["status"] == "pending" and b["expires_at"] is not None and b["expires_at"] < DEFAULT_AS_OF:
+            expired[b["id"]] = len(active)
+    rows = lifecycle.confirm_paid_bookings(spark, root).collect()
+    assert {r.booking_id: (r.outcome, r.tickets_issued) for r in rows} == confirmed
+    assert {r.booking_id: r.claims_cancelled for r in lifecycle.sweep_expired_bookings(spark, root).collect()} == expired
