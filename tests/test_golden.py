@@ -51,12 +51,16 @@ def test_rejected_bookings_take_no_seats(spark):
         (5, at(4), 7, "book", 1, []),
         (6, at(5), 8, "book", 1, [5]),
         (7, at(6), 7, "book", 1, [9]),
+        (8, at(7), 7, "book", 1, [8]),
     ])
     ss = _showtime_seats(spark, 1, range(1, 10), booked={9})
-    got = {r.seq: r.outcome for r in bookings.create_bookings(reqs, users, ss).collect()}
+    # Seat 8 is claimed, though its status says available; the claim on seat 1 was cancelled.
+    claims = [(1, 108, "active"), (2, 101, "cancelled")]
+    stored = spark.createDataFrame([(1, 7, None, "confirmed", Decimal("10.00"), None, T0, claims)], SCHEMAS["booking"])
+    got = {r.seq: r.outcome for r in bookings.create_bookings(reqs, users, ss, stored).collect()}
     assert got == {
         1: "created", 2: "already_booked", 3: "created", 4: "seats_not_found",
-        5: "created", 6: "unknown_user", 7: "already_booked",
+        5: "created", 6: "unknown_user", 7: "already_booked", 8: "already_booked",
     }
 
 
