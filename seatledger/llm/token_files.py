@@ -35,7 +35,7 @@ from seatledger.llm.words import text_slices
 MAGIC = b"TOKENS02"
 _FOOT = "<qqqq8s"
 #: Words, and stems of words, that a process keeps encoded.
-_CACHED = 180_000
+_CACHED = 100_000
 _READ = 1 << 22
 
 
