@@ -15,14 +15,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from seatledger.functions.codes import secret_of
-from seatledger.operators import bookings, catalog, catalog_changes, repairs, timeline
+from seatledger.operators import accounts, bookings, catalog, catalog_changes, repairs, timeline
 from seatledger.operators.reports import DEFAULT_AS_OF
 from seatledger.operators.seats import generate_seat_inventory
 from seatledger.plans.common import snapshot
 from seatledger.plans.lookups import current_seat_prices
 from seatledger.session import shared_folder
 from seatledger.schema import EXTRACT_TABLES
-from seatledger.sources.publish import publish, release, settled
+from seatledger.sources.publish import newest, publish, release, settled
 from seatledger.sources.requests import well_formed
 from seatledger.sources.tables import claims
 
@@ -207,6 +207,7 @@ def roll_forward_snapshot(
     """
     t = snapshot(spark, root)
     out_root = out_root or shared_folder(spark, "roll-forward")
+    since = newest(spark, out_root)
     work = shared_folder(spark, "roll-forward-steps")
     log = settled(well_formed(t["api_request"]), work)
     desks = timeline.booking_desks(t["booking"], t["showtime_seat"])
@@ -229,7 +230,7 @@ def roll_forward_snapshot(
     publish(spark, work, "bookings", tables)
     steps = (register_users, append_catalog_rows, patch_catalog_rows, schedule_showtimes, delete_catalog_rows)
     others = [job(spark, work, work, job.__name__).select("seq", "outcome") for job in steps]
-    release(spark, work, out_root, version)
+    release(spark, work, out_root, version, since)
     actions = log.select("seq", "action").unionByName(turns.select("seq", "action").where("action = 'pay'"))
     in_turn = events.where("seq is not null and outcome != 'showtime_deleted'").select("seq", "outcome")
     outcomes = reduce(DataFrame.unionByName, others, in_turn)
@@ -254,6 +255,20 @@ def register_users(spark: SparkSession, root: str, out_root: str | None = None,
     return out.select("seq", "email", "outcome", "role")
 
 
+def merge_duplicate_accounts(
+    spark: SparkSession, root: str, out_root: str | None = None, version: str = "1"
+) -> DataFrame:
+    """Merge accounts opened twice under one email; publishes app_user, booking and cinema_manager.
+
+    One row per removed account. A second run on the published tables finds none.
+    """
+    t = snapshot(spark, root)
+    out_root = out_root or shared_folder(spark, "merge-duplicate-accounts")
+    out = settled(accounts.duplicate_accounts(t["app_user"], t["booking"]), out_root)
+    publish(spark, out_root, version, accounts.merged_tables(out, t))
+    return out
+
+
 def schedule_showtimes(spark: SparkSession, root: str, out_root: str | None = None, version: str = "1") -> DataFrame:
     """Apply the create_showtime requests in order; publishes showtime and showtime_seat.
 
@@ -326,3 +341,13 @@ def delete_catalog_rows(spark: SparkSession, root: str, out_root: str | None = N
     out = settled(catalog_changes.delete_catalog_rows(requests, t), out_root)
     publish(spark, out_root, version, catalog_changes.remaining_tables(out, t))
     return out
+
+
+MERGE_DUPLICATE_ACCOUNTS_SQL = """
+WITH u AS (
+  SELECT id, min(id) OVER (PARTITION BY role, replace(lower(trim(email, ' ')), 'ς', 'σ')) AS kept FROM app_user
+)
+SELECT u.id AS removed_user_id, u.kept AS kept_user_id,
+       (SELECT count(*) FROM booking b WHERE b.user_id = u.id) AS bookings_moved
+FROM u WHERE u.id <> u.kept
+"""

@@ -12,7 +12,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from seatledger.operators import access, reports
+from seatledger.operators import access, forecast, reports
 from seatledger.plans.common import snapshot
 from seatledger.session import shared_folder
 from seatledger.sources.publish import publish, read_published
@@ -84,6 +84,11 @@ def refresh_occupancy(spark: SparkSession, root: str, out_root: str | None = Non
     return read_published(spark, out_root, "occupancy", version, table.schema).select(table.columns)
 
 
+def forecast_attendance(spark: SparkSession, root: str, as_of: dt.datetime = forecast.AS_OF) -> DataFrame:
+    """Tickets that each showtime from ``as_of`` on has sold, and will have sold when it starts."""
+    return forecast.attendance(snapshot(spark, root), as_of)
+
+
 def manager_scope(spark: SparkSession, root: str) -> DataFrame:
     """Every (viewer, cinema) pair staff may see in reports."""
     t = snapshot(spark, root)

@@ -7,11 +7,12 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from seatledger.schema import TABLES
+from seatledger.operators.changes import CHANGES, row_changes
+from seatledger.schema import SCHEMAS, TABLES
 from seatledger.session import prepare, shared_folder
 from seatledger.sources import requests as request_log
-from seatledger.sources.publish import publish, read_published, settled
-from seatledger.sources.tables import read_table, read_table_strict
+from seatledger.sources.publish import publish, read_published, settled, version_tables
+from seatledger.sources.tables import read_table, read_table_strict, table_path
 
 
 def load_snapshot(spark: SparkSession, root: str, out_root: str | None = None, version: str = "1") -> DataFrame:
@@ -47,6 +48,26 @@ def clean_request_log(spark: SparkSession, root: str, out_root: str | None = Non
     return classified.select("seq", "ts", "action", valid.alias("valid"), "reason")
 
 
+def snapshot_changes(
+    spark: SparkSession, old_root: str, new_root: str, old_version: str | None = None, new_version: str | None = None
+) -> DataFrame:
+    """Every row that differs between two snapshots: table_name, row_id, change, changed_columns.
+
+    Without a version, a folder's newest one is taken, or its plain files where
+    nothing is published. Only tables that a version has rewritten are read.
+    """
+    prepare(spark)
+    old, new = version_tables(spark, old_root, old_version), version_tables(spark, new_root, new_version)
+    rewritten = TABLES if old is None and new is None else {**(old or {}), **(new or {})}
+    found = [spark.createDataFrame([], CHANGES)]
+    for name in TABLES:
+        places = [(old or {}).get(name, table_path(old_root, name)), (new or {}).get(name, table_path(new_root, name))]
+        if name in rewritten and places[0] != places[1]:
+            before, after = (spark.read.schema(SCHEMAS[name]).parquet(place) for place in places)
+            found.append(row_changes(before, after).select(F.lit(name).alias("table_name"), "*"))
+    return reduce(DataFrame.unionByName, found)
+
+
 LOAD_SNAPSHOT_SQL = " UNION ALL ".join(
     f"SELECT '{name}' AS table_name, (SELECT count(*) FROM {name}) AS rows_read, "
     f"(SELECT count(*) FROM (SELECT DISTINCT * FROM {name})) AS rows_written"

@@ -16,7 +16,7 @@ from __future__ import annotations
 
 import datetime as dt
 import uuid
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Row, SparkSession
@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from seatledger.schema import SCHEMAS
+from seatledger.sources.tables import table_path
 
 MANIFEST_SCHEMA = T.StructType(
     [
@@ -65,13 +66,13 @@ def publish(
     Returns the version string.
     """
     partition_by = partition_by or {}
-    before = _newest(spark, root)
+    before = newest(spark, root)
     places = dict(before.tables) if before else {}
     folder = f"{root.rstrip('/')}/v={version}/{uuid.uuid4().hex}"
     for name, frame in tables.items():
         places[name] = f"{folder}/{name}.parquet"
         frame.write.partitionBy(*partition_by.get(name, [])).parquet(places[name])
-    now = _newest(spark, root)
+    now = newest(spark, root)
     if now != before:
         raise ConcurrentPublish(f"version {now.version} was published under {root} while {version} was being written")
     _list(spark, root, version, places)
@@ -83,12 +84,29 @@ def _list(spark: SparkSession, root: str, version: str, places: Mapping[str, str
     marker.coalesce(1).write.mode("append").parquet(manifest_path(root))
 
 
-def release(spark: SparkSession, work: str, root: str, version: str) -> None:
-    """List the tables of the newest version under ``work`` as one version of ``root``, without copying them."""
-    _list(spark, root, version, _newest(spark, work).tables)
+def branch(spark: SparkSession, root: str, work: str, names: Iterable[str], version: str | None = None) -> None:
+    """Start a version history under ``work`` from tables of ``root``, without copying them.
+
+    They are taken from the newest or the given version, or from the files of
+    ``root`` where no version has them.
+    """
+    listed = version_tables(spark, root, version) or {}
+    _list(spark, work, version or "start", {name: listed.get(name, table_path(root, name)) for name in names})
+
+
+def release(spark: SparkSession, work: str, root: str, version: str, since: Row | None) -> None:
+    """List the tables of the newest version under ``work`` as one version of ``root``, without copying them.
+
+    Other tables stay as ``root`` has them. ``since`` is the entry that was newest in ``root`` when the work
+    began; if another job has published there meanwhile, this one fails instead of undoing its changes.
+    """
+    now = newest(spark, root)
+    if now != since:
+        raise ConcurrentPublish(f"version {now.version} was published under {root} while {version} was being made")
+    _list(spark, root, version, (dict(now.tables) if now else {}) | dict(newest(spark, work).tables))
 
 
-def _newest(spark: SparkSession, root: str, version: str | None = None) -> Row | None:
+def newest(spark: SparkSession, root: str, version: str | None = None) -> Row | None:
     """The manifest entry published last, of any version or of the given one."""
     try:
         manifest = spark.read.schema(MANIFEST_SCHEMA).parquet(manifest_path(root))
@@ -101,16 +119,24 @@ def _newest(spark: SparkSession, root: str, version: str | None = None) -> Row |
     return manifest.orderBy(F.desc("published_at")).first()
 
 
+def version_tables(spark: SparkSession, root: str, version: str | None = None) -> dict[str, str] | None:
+    """Places of the tables that the newest or the given version lists; None where nothing is published."""
+    entry = newest(spark, root, version)
+    if entry is None and version is not None:
+        raise FileNotFoundError(f"no complete version {version} under {root}")
+    return entry and dict(entry.tables)
+
+
 def published_tables(spark: SparkSession, root: str) -> dict[str, DataFrame]:
     """All tables of the newest version under ``root``, by name; none where nothing is published."""
-    entry = _newest(spark, root)
+    entry = newest(spark, root)
     readers = {name: spark.read.schema(SCHEMAS[name]) if name in SCHEMAS else spark.read for name in entry.tables} if entry else {}
     return {name: reader.parquet(entry.tables[name]) for name, reader in readers.items()}
 
 
 def appended(spark: SparkSession, root: str, table: str) -> DataFrame | None:
     """The rows that all versions together wrote to a table, or None if there is none yet."""
-    if _newest(spark, root) is None:
+    if newest(spark, root) is None:
         return None
     place = F.col("tables")[table]
     manifest = spark.read.schema(MANIFEST_SCHEMA).parquet(manifest_path(root))
@@ -120,7 +146,7 @@ def appended(spark: SparkSession, root: str, table: str) -> DataFrame | None:
 
 def latest_version(spark: SparkSession, root: str) -> str | None:
     """The version published last, or None when nothing is published yet."""
-    entry = _newest(spark, root)
+    entry = newest(spark, root)
     return entry and entry.version
 
 
@@ -128,7 +154,7 @@ def read_published(
     spark: SparkSession, root: str, table: str, version: str | None = None, schema: T.StructType | None = None
 ) -> DataFrame:
     """Read one table of the newest (or the given) complete version, with the given or its declared schema."""
-    entry = _newest(spark, root, version)
+    entry = newest(spark, root, version)
     if entry is None:
         raise FileNotFoundError(f"no complete version under {root}")
     schema = schema or SCHEMAS.get(table)
