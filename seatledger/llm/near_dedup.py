@@ -17,7 +17,7 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from seatledger.llm.spread import join_frequent
@@ -119,23 +119,48 @@ def similarity(a: np.ndarray, b: np.ndarray) -> float:
     return common / (both - common)
 
 
-def _candidates(texts: DataFrame) -> DataFrame:
-    """Texts with each band value they share, and the most central text that has it too."""
-    bands = texts.select("text_key", "n_words", F.explode("bands").alias("value")).withColumn("band", F.col("value").cast("string"))
-    sizes = bands.groupBy("band").agg(F.count("*").alias("size")).where("size > 1")
-    total = bands.count()
-    shared = stored(
-        join_frequent(bands.drop("value"), sizes, "band", "size", total, F.col("text_key")).where("size is not null"),
-        "shared-bands",
+def _looked_up(found: dict[int, int], key: Column) -> Column:
+    """The value of a key in a small table; null if it has none."""
+    table = F.map_from_arrays(*[F.lit(list(column)).cast("array<bigint>") for column in (found.keys(), found.values())])
+    return F.element_at(table, key) if found else F.lit(None).cast("bigint")
+
+
+def _shared_bands(texts: DataFrame) -> DataFrame:
+    """Texts that share band values with others: text_key, n_words, those values, and the sum of their sizes.
+
+    ``often`` has the values that over a thousandth of all rows have. They are fewer than
+    a thousand, so a text's own list is matched with them and only its ``rare`` values are shuffled.
+    """
+    rows = texts.select("text_key", "bands")
+    sizes = stored(
+        rows.select(F.explode("bands").alias("band")).groupBy("band").agg(F.count("*").alias("size")).where("size > 1"), "band-sizes"
     )
-    central = shared.groupBy("text_key").agg(F.sum("size").alias("central"))
-    centres = (
-        shared.join(central, "text_key").groupBy("band")
-        .agg(F.max(F.struct("central", "text_key"))["text_key"].alias("centre"), F.count("*").alias("size"))
+    frequent = F.col("size") * 1000 > F.lit(texts.count() * BANDS)
+    often = {r.band: r.size for r in sizes.where(frequent).collect()}
+    listed = F.lit(list(often)).cast("array<bigint>")
+    rare = (
+        rows.select("text_key", F.explode(F.array_except("bands", listed)).alias("band")).join(sizes.where(~frequent), "band")
+        .groupBy("text_key").agg(F.collect_list("band").alias("rare"), F.sum("size").alias("others"))
     )
+    central = F.aggregate("often", F.lit(0).cast("bigint"), lambda total, band: total + _looked_up(often, band))
+    return stored(
+        texts.select("text_key", "n_words", F.array_intersect("bands", listed).alias("often")).join(rare, "text_key", "left")
+        .where("size(often) > 0 or rare is not null")
+        .select("text_key", "n_words", "often", "rare", (central + F.coalesce("others", F.lit(0))).alias("central")),
+        "shared-bands",
+    )
+
+
+def _central_pairs(shared: DataFrame) -> DataFrame:
+    """Every text with the most central text of each band value that it shares."""
+    centre = F.max(F.struct("central", "text_key"))["text_key"].alias("centre")
+    often = dict(map(tuple, shared.select("central", "text_key", F.explode("often").alias("band")).groupBy("band").agg(centre).collect()))
+    rare = shared.select("central", "text_key", F.explode("rare").alias("band"))
+    near = F.array_distinct(F.transform("often", lambda band: _looked_up(often, band)))
     return (
-        join_frequent(shared.drop("size"), centres, "band", "size", total, F.col("text_key"))
-        .where("text_key != centre").select("text_key", "n_words", "band", "centre")
+        shared.select("text_key", F.explode(near).alias("centre"))
+        .unionByName(rare.join(rare.groupBy("band").agg(centre), "band").select("text_key", "centre"))
+        .where("text_key != centre").distinct()
     )
 
 
@@ -203,29 +228,54 @@ def joining_pairs(labels: list[np.ndarray], group: np.ndarray, block: np.ndarray
     return found
 
 
-def _remaining_links(texts: DataFrame, candidates: DataFrame, grouped: DataFrame) -> DataFrame:
+def _blocks(texts: Column, words: Column) -> Column:
+    return F.greatest(F.lit(1), F.ceil(F.greatest(texts / _BLOCK_TEXTS, words / _BLOCK_WORDS))).cast("int")
+
+
+def _cells(apart: DataFrame) -> DataFrame:
+    """Deal the texts of divided band values into cells (low, high) where any two of different classes meet.
+
+    Texts of the largest class need not meet each other. Their blocks, numbered from -1 down, meet
+    those of the other texts, numbered from 0 up; these meet each other too.
+    """
+    drawn, last = F.xxhash64("text_key"), F.col("outside") - 1
+    largest = F.col("class") == F.col("largest")
+    own = F.when(largest, -1 - F.pmod(drawn, F.col("inside"))).otherwise(F.pmod(drawn, F.col("outside"))).cast("int")
+    others = F.when(largest, F.sequence(F.lit(0), last)).otherwise(F.sequence(-F.col("inside"), last))
+    return apart.select("text_key", "band", "class", own.alias("block"), F.explode(others).alias("other")).select(
+        "text_key", "band", "class", "block", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high")
+    )
+
+
+def _remaining_links(texts: DataFrame, shared: DataFrame, grouped: DataFrame) -> DataFrame:
     """Links that join texts of different classes which share a band value.
 
-    Texts with a frequent band value are dealt into blocks, and every two blocks meet in a
-    group of their own, so that no task gets all of them.
+    Texts with a frequent band value are dealt into blocks, and the blocks meet in
+    groups of their own, so that no task gets all of them.
     """
     placed = stored(
-        candidates.join(grouped, F.col("text_key") == F.col("u"), "left")
-        .select("text_key", "n_words", "band", F.coalesce("v", "text_key").alias("class")),
-        "placed-candidates",
-    )
-    blocks = F.ceil(F.greatest(F.count("*") / _BLOCK_TEXTS, F.sum("n_words") / _BLOCK_WORDS)).cast("int")
-    divided = (
-        placed.groupBy("band").agg(F.count("*").alias("size"), blocks.alias("blocks"), F.min("class").alias("a"), F.max("class").alias("b"))
-        .where("a != b").select("band", "size", "blocks")
-    )
-    apart = stored(
-        join_frequent(placed, divided, "band", "size", placed.count(), F.col("text_key")).where("size is not null"), "divided-bands"
+        shared.join(grouped, F.col("text_key") == F.col("u"), "left")
+        .select("text_key", "n_words", "often", "rare", F.coalesce("v", "text_key").alias("class")),
+        "placed-texts",
     )
-    own, other = F.pmod(F.xxhash64("text_key"), F.col("blocks")).cast("int"), F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
-    dealt = apart.select("text_key", "band", "class", own.alias("block"), other.alias("other")).select(
-        "text_key", "band", "class", "block", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high")
+
+    def divided(rows: DataFrame) -> DataFrame:
+        sizes = rows.groupBy("band", "class").agg(F.count("*").alias("size"), F.sum("n_words").alias("words"))
+        most = F.max(F.struct("size", "words", "class"))
+        found = sizes.groupBy("band").agg(
+            F.count("*").alias("classes"), F.sum("size").alias("size"), F.sum("words").alias("words"), most.alias("most")
+        )
+        return found.where("classes > 1").select(
+            "band", F.col("most.class").alias("largest"), _blocks(F.col("most.size"), F.col("most.words")).alias("inside"),
+            _blocks(F.col("size") - F.col("most.size"), F.col("words") - F.col("most.words")).alias("outside"),
+        )
+
+    often, rare = (
+        placed.select("text_key", "n_words", "class", F.explode(bands).alias("band")) for bands in ("often", "rare")
     )
+    # Frequent values are fewer than a thousand.
+    apart = often.join(F.broadcast(divided(often)), "band").unionByName(rare.join(divided(rare), "band"))
+    dealt = stored(_cells(apart), "cells")
 
     def run(table: pa.Table) -> pa.Table:
         keys = table["text_key"].to_numpy()
@@ -235,7 +285,7 @@ def _remaining_links(texts: DataFrame, candidates: DataFrame, grouped: DataFrame
         u, v = np.array(pairs, np.int64).reshape(-1, 2).T
         return pa.table({"u": keys[u], "v": keys[v]})
 
-    words = _words_of(texts, apart.select("text_key"))
+    words = _words_of(texts, dealt.select("text_key"))
     return dealt.join(words, "text_key").groupBy("band", "low", "high").applyInArrow(run, "u long, v long")
 
 
@@ -284,9 +334,9 @@ def classes(docs: DataFrame) -> DataFrame:
     text = F.coalesce("text", F.lit(""))
     keyed = docs.select("doc_id", F.xxhash64(text).alias("text_key"), text.alias("text"))
     texts = stored(_sketches(keyed.select("text_key", "text")).dropDuplicates(["text_key"]), "text-sketches")
-    candidates = stored(_candidates(texts), "candidates")
-    central = components(_links(texts, stored(candidates.select("text_key", "centre").distinct(), "central-pairs")))
-    grouped = components(central.unionByName(_remaining_links(texts, candidates, central)))
+    shared = _shared_bands(texts)
+    central = components(_links(texts, stored(_central_pairs(shared), "central-pairs")))
+    grouped = components(central.unionByName(_remaining_links(texts, shared, central)))
     single = keyed.groupBy("text_key").agg(F.min("doc_id").alias("first"), F.count("*").alias("copies"))
     rooted = single.join(grouped, F.col("text_key") == F.col("u"), "left").select(
         F.col("text_key").cast("string").alias("text_name"), "first", "copies",
