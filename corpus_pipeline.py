@@ -47,8 +47,9 @@ def near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
         near_dedup.classes(docs).groupBy("class_key").agg(F.min(order).alias("kept"))
         .select("kept.*").select(key.alias("_key"))
     )
-    keyed = docs.withColumn("_key", F.xxhash64("doc_id", F.xxhash64(F.coalesce("text", F.lit("")))))
-    return keyed.join(kept, "_key", "left_semi").dropDuplicates(["_key"]).select(*docs.columns)
+    own = F.xxhash64("doc_id", F.xxhash64(F.coalesce("text", F.lit(""))))
+    keyed = docs.select(F.struct(*docs.columns).alias("doc"), own.alias("_key"))
+    return keyed.join(kept, "_key", "left_semi").dropDuplicates(["_key"]).select("doc.*")
 
 
 def secret_scans(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

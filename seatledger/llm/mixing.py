@@ -71,18 +71,19 @@ def mix(docs: DataFrame, weights: dict[str, float] | None = None, seed: int = 0,
     """
     sources = rates(docs, weights).withColumn("_sums", _poisson_sums(F.col("rate"))).drop("rate")
     sources = sources.persist()
-    named = docs.drop(copy).withColumn("_source", F.coalesce("source", F.lit("")))
+    # The documents' own columns travel in one, where they can't clash with those added here.
+    named = docs.select(F.struct(*[c for c in docs.columns if c != copy]).alias("doc"), F.coalesce("source", F.lit("")).alias("_source"))
     if sources.count() <= BROADCAST_ROWS:
         joined = named.join(F.broadcast(sources), "_source")
     else:
-        joined = join_frequent(named, sources, "_source", "_documents", docs.count(), F.col("doc_id"))
-    drawn = _uniform(F.lit(seed), F.col("doc_id"), F.col("text"))
+        joined = join_frequent(named, sources, "_source", "_documents", docs.count(), F.col("doc.doc_id"))
+    drawn = _uniform(F.lit(seed), F.col("doc.doc_id"), F.col("doc.text"))
     count = F.coalesce(F.size(F.filter("_sums", lambda total: total <= drawn)), F.lit(0))
     copies = F.when(F.col("_sums").isNotNull() & (count > 0), F.sequence(F.lit(1), count))
     return (
-        joined.withColumn(copy, F.explode(copies))
-        .withColumn("_order", F.xxhash64(F.lit(seed + 1), "doc_id", "text", copy))
+        joined.select("doc", F.explode(copies).alias("_copy"))
+        .withColumn("_order", F.xxhash64(F.lit(seed + 1), "doc.doc_id", "doc.text", "_copy"))
         .repartition(partitions(docs), "_order")
         .sortWithinPartitions("_order")
-        .select(*[c for c in docs.columns if c != copy], copy)
+        .select("doc.*", F.col("_copy").alias(copy))
     )

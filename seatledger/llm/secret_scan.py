@@ -28,6 +28,7 @@ _IDENTIFIER = r"(?<![A-Za-z0-9+/_.=-])[A-Za-z_.-]{12,}+(?![A-Za-z0-9+/_.=-])"
 #: Natural logarithm of the odds that a long string must reach: about a million to one.
 LEAST_RATIO = 14.0
 _SPAN = "array<struct<start:int,kind:int,end:int>>"
+_LIST = 200
 
 
 def _matches(text: Column, kind: str, pattern: str, least: int = 0) -> Column:
@@ -35,20 +36,28 @@ def _matches(text: Column, kind: str, pattern: str, least: int = 0) -> Column:
 
     With ``least``, a match is dropped if its first group is shorter.
     """
-    found, between = F.regexp_extract_all(text, F.lit(pattern), F.lit(0)), F.split(text, pattern, -1)
+    found = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
     values = F.regexp_extract_all(text, F.lit(pattern), F.lit(1)) if least else found
+    between = F.slice(F.split(text, pattern, -1), F.lit(1), F.size(found))
+    none = F.array().cast(_SPAN)
 
-    def place(state: Column, i: Column) -> Column:
-        start = (state["at"] + F.length(F.get(between, i))).cast("int")
-        end = (start + F.length(F.get(found, i))).cast("int")
+    def place(state: Column, match: Column) -> Column:
+        start = (state["at"] + F.length(match["1"])).cast("int")
+        end = (start + F.length(match["0"])).cast("int")
         span = F.array(F.struct(start.alias("start"), F.lit(KINDS.index(kind)).alias("kind"), end.alias("end")))
-        kept = F.when(F.length(F.get(values, i)) >= least, span).otherwise(F.array().cast(_SPAN))
-        return F.struct(end.alias("at"), F.concat(state["spans"], kept).alias("spans"))
+        kept = F.when(F.length(match["2"]) >= least, span).otherwise(none)
+        # Spans gather in short lists, so that a text with very many matches doesn't copy them all for each.
+        full = F.size(state["last"]) >= _LIST
+        return F.struct(
+            end.alias("at"),
+            F.when(full, F.concat(state["lists"], F.array(state["last"]))).otherwise(state["lists"]).alias("lists"),
+            F.when(full, kept).otherwise(F.concat(state["last"], kept)).alias("last"),
+        )
 
-    none = F.array().cast(_SPAN)
+    start = F.struct(F.lit(0).alias("at"), F.array().cast(f"array<{_SPAN}>").alias("lists"), none.alias("last"))
     spans = F.aggregate(
-        F.sequence(F.lit(0), F.size(found) - 1), F.struct(F.lit(0).alias("at"), none.alias("spans")), place
-    )["spans"]
+        F.arrays_zip(found, between, values), start, place, lambda s: F.concat(F.flatten(s["lists"]), s["last"])
+    )
     return F.when(text.rlike(pattern), spans).otherwise(none)
 
 
@@ -97,21 +106,22 @@ def train(samples: DataFrame) -> list[float]:
 def _ratio(string: Column, model: list[float]) -> Column:
     table = F.split(F.lit(",".join(f"{r:.6g}" for r in model)), ",").cast("array<double>")
 
-    def place(i: Column) -> Column:
-        return F.call_function("locate", F.substring(string, i, F.lit(1)), F.lit(ALPHABET)) - 1
+    def follow(state: Column, character: Column) -> Column:
+        place = F.call_function("locate", character, F.lit(ALPHABET)) - 1
+        ratio = F.coalesce(F.get(table, state["last"] * len(ALPHABET) + place), F.lit(0.0))
+        return F.struct(place.alias("last"), (state["total"] + ratio).alias("total"))
 
-    return F.aggregate(
-        F.sequence(F.lit(1), F.length(string) - 1),
-        F.lit(0.0),
-        lambda total, i: total + F.get(table, place(i) * len(ALPHABET) + place(i + 1)),
-    )
+    # Before the first character there is none, so its place in the table lies outside.
+    start = F.struct(F.lit(-len(ALPHABET)).alias("last"), F.lit(0.0).alias("total"))
+    return F.aggregate(F.split(string, ""), start, follow, lambda s: s["total"])
 
 
 def scan(docs: DataFrame, model: list[float]) -> DataFrame:
     """Add ``secrets``: spans (start, kind as its place in ``KINDS``, end), by start, then kind.
 
     Strings judged random are added where no pattern has found anything. A null
-    text is empty and has none; an existing column ``secrets`` is replaced.
+    text is empty and has none; an existing column ``secrets`` is replaced. Time grows
+    with the length of a string, so embedded files of some megabytes are scanned as well.
     """
     text = F.coalesce("text", F.lit(""))
     base = F.array_sort(

@@ -9,6 +9,7 @@ committed again after a failure changes nothing.
 from __future__ import annotations
 
 import os
+import time
 import uuid
 from collections.abc import Iterable, Iterator
 from base64 import b64decode
@@ -63,10 +64,10 @@ def changes(before: DataFrame | None, after: DataFrame | None) -> DataFrame:
 def commit(store: str, batch: str, delta: DataFrame) -> None:
     """Append a batch's signed totals to the rollup in folder ``store``.
 
-    A failed append leaves no rows. Committing a batch again is harmless: the
-    totals take only one attempt of each.
+    A failed append leaves no rows. Committing a batch again is harmless, even with
+    other counts: the totals take only the first attempt of each.
     """
-    attempt = uuid.uuid4().hex
+    attempt = f"{time.time_ns():020d}-{uuid.uuid4().hex}"
     delta.select(*GROUP, "documents", "tokens", F.lit(batch).alias("batch"), F.lit(attempt).alias("attempt")).coalesce(
         1
     ).write.mode("append").parquet(store)

@@ -82,6 +82,9 @@ def test_mixing_meets_target_weights(spark):
     assert abs(found["big"] - 3000) < 5 * 3000**0.5 and abs(found["small"] - 3000) < 5 * (3000 * (1 + 3000 / 900)) ** 0.5
     assert sorted(mixing.mix(docs).collect(), key=str) == sorted(mixing.mix(docs).collect(), key=str)
     assert mixing.mix(docs.limit(0)).count() == 0
+    own = docs.select("*", *[F.lit("mine").alias(c) for c in ("_source", "_sums", "_documents", "_order", "doc", "rate")])
+    assert sorted(mixing.mix(own).select(*docs.columns, "copy").collect(), key=str) == sorted(mixing.mix(docs).collect(), key=str)
+    assert mixing.mix(own).where("_source != 'mine' or _sums != 'mine' or _documents != 'mine' or _order != 'mine' or doc != 'mine'").count() == 0
 
 
 def test_token_totals_follow_signed_changes_once(spark, family):
@@ -92,9 +95,13 @@ def test_token_totals_follow_signed_changes_once(spark, family):
     token_counts.commit(store, "load", token_counts.changes(None, counts))
     token_counts.commit(store, "change", token_counts.changes(gone.unionByName(revised), new))
     token_counts.commit(store, "change", token_counts.changes(gone.unionByName(revised), new))
+    token_counts.commit(store, "change", token_counts.changes(None, counts))
     now = counts.where("doc_id is null or doc_id between 10 and 99").unionByName(new)
     expected = token_counts.changes(None, now)
     assert sorted(token_counts.totals(spark, store).collect()) == sorted(expected.collect())
+    empty = shared_folder(spark, "totals")
+    token_counts.commit(empty, "load", token_counts.changes(None, counts.limit(0)))
+    assert token_counts.totals(spark, empty).count() == 0
 
 
 def test_archives_give_every_page_back(spark):

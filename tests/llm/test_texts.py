@@ -125,3 +125,19 @@ def test_secrets_are_found_and_blotted_out(spark):
     clean = {r.doc_id: r.text for r in secret_scan.redact(secret_scan.scan(docs, model)).collect()}
     assert clean[60] == "🤖 password: short, [secret] [secret]"
     assert clean[63] is None and clean[64] == texts[64]
+
+
+def test_long_strings_are_judged_as_a_plain_loop_does(spark):
+    # Made up for the test: random strings and names, an embedded file of a megabyte, and a text of very many strings.
+    draw = random.Random(5)
+    strings = ["".join(draw.choices(secret_scan.ALPHABET, k=k)) for k in (20, 44, 1000, 1_000_000)] + ["plain_long_identifier_name" * 3]
+    many = " ".join("".join(draw.choices("0123456789abcdef", k=40)) for _ in range(5000))
+    samples = spark.createDataFrame([(x, True) for x in strings[:3]] + [("understandably_long_name", False)], "sample string, secret boolean")
+    model = secret_scan.train(samples)
+    docs = spark.createDataFrame([(i, f"é {x} ") for i, x in enumerate(strings)] + [(9, many)], "doc_id long, text string")
+    found = {r.doc_id: r.secrets for r in secret_scan.scan(docs, model).collect()}
+    assert [(s.start, s.end) for s in found[9]] == [(i * 41, i * 41 + 40) for i in range(5000)]
+    for i, string in enumerate(strings):
+        places = [secret_scan.ALPHABET.index(c) for c in string]
+        ratio = sum(model[a * len(secret_scan.ALPHABET) + b] for a, b in zip(places, places[1:]))
+        assert any(s.end - s.start == len(string) for s in found[i]) == (ratio >= secret_scan.LEAST_RATIO)
