@@ -265,9 +265,13 @@ def _remaining_links(texts: DataFrame, shared: DataFrame, grouped: DataFrame) ->
         found = sizes.groupBy("band").agg(
             F.count("*").alias("classes"), F.sum("size").alias("size"), F.sum("words").alias("words"), most.alias("most")
         )
+        several = _blocks(F.col("size"), F.col("words")) > 1
+        inside = _blocks(F.col("most.size"), F.col("most.words"))
+        outside = _blocks(F.col("size") - F.col("most.size"), F.col("words") - F.col("most.words"))
+        # Texts that fit one block all meet in it.
         return found.where("classes > 1").select(
-            "band", F.col("most.class").alias("largest"), _blocks(F.col("most.size"), F.col("most.words")).alias("inside"),
-            _blocks(F.col("size") - F.col("most.size"), F.col("words") - F.col("most.words")).alias("outside"),
+            "band", F.when(several, F.col("most.class")).alias("largest"),
+            F.when(several, inside).otherwise(0).alias("inside"), F.when(several, outside).otherwise(1).alias("outside"),
         )
 
     often, rare = (
