@@ -207,7 +207,7 @@ def roll_forward_snapshot(
     """
     t = snapshot(spark, root)
     out_root = out_root or shared_folder(spark, "roll-forward")
-    since = newest(spark, out_root)
+    before = newest(spark, out_root)
     work = shared_folder(spark, "roll-forward-steps")
     log = settled(well_formed(t["api_request"]), work)
     desks = timeline.booking_desks(t["booking"], t["showtime_seat"])
@@ -230,7 +230,7 @@ def roll_forward_snapshot(
     publish(spark, work, "bookings", tables)
     steps = (register_users, append_catalog_rows, patch_catalog_rows, schedule_showtimes, delete_catalog_rows)
     others = [job(spark, work, work, job.__name__).select("seq", "outcome") for job in steps]
-    release(spark, work, out_root, version, since)
+    release(spark, work, out_root, version, before)
     actions = log.select("seq", "action").unionByName(turns.select("seq", "action").where("action = 'pay'"))
     in_turn = events.where("seq is not null and outcome != 'showtime_deleted'").select("seq", "outcome")
     outcomes = reduce(DataFrame.unionByName, others, in_turn)
