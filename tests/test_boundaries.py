@@ -5,6 +5,7 @@ import os
 import tempfile
 
 from seatledger.operators import quality, waiting_room
+from seatledger.operators.folds import micros
 from seatledger.operators.intervals import interval_pairs
 from seatledger.sources.publish import latest_version, publish, read_published
 
@@ -39,6 +40,15 @@ def test_wait_quantiles_of_small_and_large_groups(spark):
             assert below - 0.01 <= q <= upto + 0.01, (n, q, value)
 
 
+def test_times_of_many_queue_rows_with_repeats_and_a_null():
+    starts = [1_793_500_000_000_000 + i // 2 * 5_000_000 for i in range(1000)]
+    rows = [(7, "span", 1, None, at, at + 1, None, None, None) for at in starts]
+    frame = waiting_room.rows_frame([*rows, (7, "room", None, None, None, None, "{}", None, None)])
+    assert frame["t_start"].isna().tolist() == [False] * 1000 + [True]
+    assert micros(frame["t_start"][:1000]).tolist() == starts
+    assert micros(frame["t_end"][:1000]).tolist() == [at + 1 for at in starts]
+
+
 def test_payment_steps_follow_the_reported_history(spark):
     day = [MIDNIGHT + dt.timedelta(days=i) for i in range(3)]
     rows = [
