@@ -18,6 +18,7 @@ from seatledger.operators.access import staff_callers
 from seatledger.operators.folds import micros, ordered_fold
 from seatledger.operators.intervals import interval_pairs
 from seatledger.schema import ROLES
+from seatledger.session import cut_lineage
 
 TEXT_LIMIT = 255
 
@@ -130,10 +131,11 @@ def schedule_showtimes(
         | F.col("ends_at").isNull() | F.col("_movie").isNull() | F.col("_hall").isNull()
         | (F.col("ends_at") <= F.col("starts_at"))
     )
-    r = r.withColumn(
+    # Several steps below read the few requests; without this each would read the whole log again.
+    r = cut_lineage(r.withColumn(
         "_pre",
         F.when(F.col("_staff").isNull(), F.lit("forbidden")).when(invalid, F.lit("invalid")),
-    )
+    ))
     candidates = r.where(F.col("_pre").isNull()).select("seq", "hall_id", "starts_at", "ends_at")
     stored = showtime.select("hall_id", "starts_at", "ends_at")
     clash = (
@@ -142,9 +144,9 @@ def schedule_showtimes(
         .distinct()
         .withColumn("_clash", F.lit(True))
     )
-    r = r.join(clash, "seq", "left").withColumn(
+    r = cut_lineage(r.join(clash, "seq", "left").withColumn(
         "_pre", F.coalesce(F.col("_pre"), F.when(F.col("_clash"), F.lit("overlap")))
-    )
+    ))
     folded = ordered_fold(
         r.where(F.col("_pre").isNull()).select("hall_id", "ts", "seq", "starts_at", "ends_at"),
         ["hall_id"],
@@ -212,7 +214,7 @@ def append_catalog_rows(requests: DataFrame, app_user: DataFrame, cinema: DataFr
         .when((action == "create_hall") & invalid_hall_values, F.lit("invalid"))
         .when((action == "create_movie") & invalid_movie, F.lit("invalid"))
     )
-    r = r.withColumn("_pre", pre)
+    r = cut_lineage(r.withColumn("_pre", pre))
     new_cinemas = r.where((action == "create_cinema") & F.col("_pre").isNull()).select(
         (F.lit(cinema_base) + 1 + F.col("seq")).alias("_cid"), F.struct("ts", "seq").alias("_made")
     )

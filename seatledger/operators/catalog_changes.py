@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from seatledger.operators.access import staff_callers
 from seatledger.operators.folds import ordered_fold
+from seatledger.session import cut_lineage
 
 #: Per table the fields that requests can change, with the longest text allowed,
 #: 0 for numbers that must be positive and None for fields without a rule.
@@ -88,9 +89,9 @@ def patch_catalog_rows(requests: DataFrame, t) -> DataFrame:
     a request that mends it.
     Columns: seq, action, target_id, outcome, plus ts and the request's fields.
     """
-    r = _staffed(requests, t["app_user"]).select(
+    r = cut_lineage(_staffed(requests, t["app_user"]).select(
         "seq", "ts", "action", "staff", "fields", _target("patch", *FIELDS)
-    )
+    ))
     settled, folded = [], []
     for number, (table, fields) in enumerate(FIELDS.items()):
         # Only hall names are unique, within the hall's cinema.
@@ -200,10 +201,10 @@ def delete_catalog_rows(requests: DataFrame, t) -> DataFrame:
         .unionByName(showtimes.select(F.col("hall_id").alias("id"), "gone").join(halls, "id", "left_semi"))
         .checkpoint()
     )
-    own_gone = _removals(asked("hall"), hall_references)
+    own_gone = _removals(asked("hall"), hall_references).checkpoint()
     cinema_gone = _removals(
         asked("cinema"), hall.join(hall_references, "id").select(F.col("cinema_id").alias("id"), "gone")
-    )
+    ).checkpoint()
     with_cinema = hall.join(
         cinema_gone.select(F.col("id").alias("cinema_id"), F.col("gone").alias("cinema_gone")), "cinema_id"
     )

@@ -6,10 +6,12 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from seatledger.operators import quality
+from seatledger.operators import catalog, quality
 from seatledger.plans import lifecycle
+from seatledger.plans.common import snapshot
 from seatledger.schema import SCHEMAS, TABLES
 from seatledger.sources.publish import read_published
+from seatledger.sources.requests import well_formed
 from seatledger.sources.tables import Tables
 from tests import models
 from tests.conftest import duck_for
@@ -158,3 +160,11 @@ def test_repairs_of_a_made_up_snapshot(spark, tmp_path):
         ("claim_cancelled", 10), ("claim_cancelled", 14), ("claim_cancelled", 12),
         ("ticket_issued", 13), ("seat_booked", 1), ("seat_freed", 2),
     }
+
+
+def test_new_catalog_rows_read_the_request_log_once(spark, sf001, capsys):
+    t = snapshot(spark, sf001)
+    requests = well_formed(t["api_request"], "create_cinema", "create_hall", "create_movie")
+    capsys.readouterr()
+    catalog.append_catalog_rows(requests, t["app_user"], t["cinema"], t["hall"], 100).explain()
+    assert "api_request" not in capsys.readouterr().out
