@@ -11,7 +11,7 @@ from __future__ import annotations
 import datetime as dt
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from seatledger.functions.codes import secret_of
@@ -286,10 +286,11 @@ def schedule_showtimes(spark: SparkSession, root: str, out_root: str | None = No
     )
     inventory = generate_seat_inventory(new, t["seat"], current_seat_prices(t))
     ss_base = bookings.max_id(t["showtime_seat"])
-    # Seat ids are unique, so (showtime id, seat id) gives distinct row ids above the base.
-    seat_span = max(1, bookings.max_id(t["seat"]))
+    # A showtime's seats are numbered from 0, and ids leave room for the largest hall: they stay small where seat ids are large.
+    most = t["seat"].groupBy("hall_id").count().agg(F.max("count")).first()[0] or 1
+    place = F.row_number().over(Window.partitionBy("showtime_id").orderBy("seat_id")) - 1
     inventory = inventory.select(
-        (F.lit(ss_base) + 1 + (F.col("showtime_id") - F.lit(base) - 1) * F.lit(seat_span) + F.col("seat_id")).alias("id"),
+        (F.lit(ss_base) + 1 + (F.col("showtime_id") - F.lit(base) - 1) * F.lit(most) + place).alias("id"),
         "showtime_id", "seat_id", "status", "price_snapshot",
     )
     changed = {

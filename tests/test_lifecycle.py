@@ -1,5 +1,6 @@
 """Lifecycle jobs against sequential models, on the sample tables and the odd copy."""
 
+import datetime as dt
 import os
 from decimal import Decimal
 
@@ -9,9 +10,13 @@ from seatledger.operators import bookings
 from seatledger.operators.reports import DEFAULT_AS_OF
 from seatledger.plans import lifecycle, reports
 from seatledger.plans.common import snapshot
+from seatledger.schema import SCHEMAS
+from seatledger.sources.publish import read_published
 from tests import models
 from tests.conftest import duck_for
 
+HOUR = dt.timedelta(hours=1)
+
 
 @pytest.fixture(scope="module", params=["sf0.001", "odd"])
 def case(request, data_dir):
@@ -57,6 +62,32 @@ def test_schedule_showtimes(spark, case):
     assert got == models.schedule_showtimes(con)
 
 
+def test_new_seats_get_ids_where_ids_are_large(spark, tmp_path):
+    """Extracts of several systems are kept apart by large offsets in all their ids."""
+    big = 9_900_000_000
+    at = dt.datetime(2026, 11, 20, 18, tzinfo=dt.timezone.utc)
+    show = {"action": "create_showtime", "ts": at, "user_id": big, "movie_id": 1, "starts_at": at}
+    tables = {
+        "app_user": [{"id": big, "role": "admin"}],
+        "movie": [{"id": 1}],
+        "hall": [{"id": big + 1}, {"id": big + 2}],
+        "seat": [{"id": big + i, "hall_id": big + 1 + i // 3, "seat_type_id": 1} for i in range(5)],
+        "seat_type": [{"id": 1, "price": Decimal("9.50")}],
+        "showtime": [{"id": big, "movie_id": 1, "hall_id": big + 1, "starts_at": at, "ends_at": at}],
+        "showtime_seat": [{"id": big, "showtime_id": big, "seat_id": big, "status": "booked"}],
+        "api_request": [
+            show | {"seq": big + i, "hall_id": big + 1 + i % 2, "starts_at": at + i * HOUR, "ends_at": at + (i + 1) * HOUR} for i in range(4)
+        ],
+    }
+    for name, rows in tables.items():
+        spark.createDataFrame(rows, SCHEMAS[name]).write.parquet(str(tmp_path / f"{name}.parquet"))
+    out = str(tmp_path / "out")
+    created = lifecycle.schedule_showtimes(spark, str(tmp_path), out).collect()
+    assert [r.seats_created for r in sorted(created)] == [3, 2, 3, 2]
+    seats = read_published(spark, out, "showtime_seat").collect()
+    assert len({r.id for r in seats}) == len({(r.showtime_id, r.seat_id) for r in seats}) == len(seats) == 11
+
+
 def test_sweep_is_idempotent(spark, sf01, tmp_path):
     from seatledger.sources.publish import read_published
     from seatledger.operators import bookings
