@@ -12,7 +12,7 @@ from seatledger.schema import SCHEMAS, TABLES
 from seatledger.session import prepare, shared_folder
 from seatledger.sources import requests as request_log
 from seatledger.sources.publish import publish, read_published, settled, version_tables
-from seatledger.sources.tables import read_table, read_table_strict, table_path
+from seatledger.sources.tables import dealt_out, read_table, read_table_strict, table_path
 
 
 def load_snapshot(spark: SparkSession, root: str, out_root: str | None = None, version: str = "1") -> DataFrame:
@@ -25,7 +25,10 @@ def load_snapshot(spark: SparkSession, root: str, out_root: str | None = None, v
     prepare(spark)
     out_root = out_root or shared_folder(spark, "snapshot")
     tables = {name: read_table_strict(spark, root, name) for name in TABLES}
-    publish(spark, out_root, version, {name: rows.distinct() for name, rows in tables.items()})
+    publish(
+        spark, out_root, version,
+        {name: dealt_out(rows, rows.columns, rows.count()).distinct() for name, rows in tables.items()},
+    )
 
     def counted(name: str) -> DataFrame:
         read = tables[name].agg(F.count(F.lit(1)).alias("rows_read"))
