@@ -4,10 +4,23 @@ import os
 
 from pyspark.sql import functions as F
 
+from seatledger.operators import quality
 from seatledger.plans import snapshots
 from seatledger.sources import tables
 from seatledger.sources.publish import read_published
-from seatledger.sources.tables import read_table
+from seatledger.sources.tables import Tables, read_table
+
+
+def test_unique_keys_are_grouped_only_after_the_shuffle(spark, data_dir, monkeypatch):
+    monkeypatch.setattr(tables, "GROUPED_ROWS", 50)
+    users = read_table(spark, os.path.join(data_dir, "sf0.001"), "app_user").limit(0)
+    rows = spark.range(200).union(spark.range(7, 8)).union(spark.range(7, 8))
+    rows = rows.select([(F.col("id") if c == "id" else F.lit(None)).cast(users.schema[c].dataType).alias(c) for c in users.columns])
+    t = Tables(spark, os.path.join(data_dir, "sf0.001"), app_user=rows)
+    found = quality.check_unique(t).where("table_name = 'app_user' and key_name = 'id'")
+    assert [(r.key_value, r.row_count) for r in found.collect()] == [("7", 3)]
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert plan.rindex("Exchange") > plan.rindex("HashAggregate")
 
 
 def test_snapshots_are_freed_of_copies_in_parts(spark, data_dir, tmp_path, monkeypatch):
