@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from seatledger.llm import bpe, elias_fano, fingerprints, quality, secret_scan, token_files
+from seatledger.llm import bpe, elias_fano, fingerprints, jobs, quality, secret_scan, token_files
 
 DOCS = "doc_id long, text string, lang string, source string, n_chars long"
 TOKENIZERS = os.environ["TOKENIZER_DIR"]
@@ -101,6 +101,12 @@ def test_token_files_hold_every_document_in_order(odd):
     assert token_files.write_and_read(odd.limit(0), path).count() == 0
 
 
+def test_token_files_are_read_and_summed_up_in_one_process(spark, data_dir):
+    sums = jobs.token_shards(spark, os.path.join(data_dir, "sf0.001"))
+    assert sums._jdf.queryExecution().sparkPlan().toString().count("MapInArrow") == 1
+    assert sums.columns == ["doc_id", "start", "n_tokens", "ids_crc32"]
+
+
 @pytest.mark.parametrize("values", [[], [7], [-5, -5, 0, 3, 3, 1 << 40], list(range(0, 90_000, 7)), [-(1 << 62), 1 << 62]])
 def test_elias_fano_selects_every_value(values):
     reader = elias_fano.Reader(elias_fano.encode(np.array(values, np.int64)))
