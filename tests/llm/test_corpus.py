@@ -143,6 +143,20 @@ def test_language_model_learns_tokens_from_all_of_a_long_text(spark):
     assert model.within[seen].min() > model.within[never].max()
 
 
+def test_language_model_cuts_texts_into_tokens_once(spark):
+    """Texts are read for their tokens, to count words, and to look the counts up."""
+    texts, read = [(i, words(i, 20)) for i in range(40)], spark.sparkContext.accumulator(0)
+
+    def count(batches):
+        for batch in batches:
+            read.add(len(batch))
+            yield batch
+
+    docs = spark.createDataFrame(texts, "doc_id long, text string").mapInArrow(count, "doc_id long, text string")
+    assert language_model.score(docs, F.col("doc_id") % 5 == 1, RANKS).count() == len(texts)
+    assert read.value <= 3 * len(texts)
+
+
 def test_pipeline_stages_keep_columns_and_clean_documents(spark, family, tmp_path):
     family.select("doc_id", F.lit(1).alias("quality")).write.parquet(f"{tmp_path}/labels.parquet")
     docs = family.withColumn("kept", F.lit("k")).withColumn("secrets", F.lit("s")).withColumn("copy", F.lit("c"))
