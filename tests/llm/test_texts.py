@@ -101,6 +101,19 @@ def test_token_files_hold_every_document_in_order(odd):
     assert token_files.write_and_read(odd.limit(0), path).count() == 0
 
 
+def test_frequent_words_stay_encoded_when_others_are_forgotten(monkeypatch):
+    monkeypatch.setattr(token_files, "_CACHED", 50)
+    encoder, learned = token_files.WordEncoder(bpe.read_definition(f"{TOKENIZERS}/word_bpe_49k.json")), []
+    learn = encoder._learn
+    monkeypatch.setattr(encoder, "_learn", lambda new: learned.extend(new) or learn(new))
+    for i in range(8):
+        text = f"the same few words and {words(i, 40)} the end".encode()
+        fresh = token_files.WordEncoder(encoder.tokenizer.to_str())
+        assert encoder.encode([text]) == fresh.encode([text])
+    assert learned.count(b"the") == learned.count(b"same") == 1
+    assert len(encoder) < 150 and len(encoder.stems) < 150
+
+
 def test_token_files_are_read_and_summed_up_in_one_process(spark, data_dir):
     sums = jobs.token_shards(spark, os.path.join(data_dir, "sf0.001"))
     assert sums._jdf.queryExecution().sparkPlan().toString().count("MapInArrow") == 1
